@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchmood.functions.text import sentence_tokens
-from matchmood.operators.bayes import train_vector_model, training_corpus
+from matchmood.operators import bayes as bayes_ops
+from matchmood.operators.bayes import train_vector_model
 from matchmood.operators.scoring import lexicon_hits, with_labels, with_sentence_class
 from matchmood.plans.context import JobContext
 from matchmood.session import scratch_path
@@ -22,9 +23,9 @@ def write_model(spark: SparkSession, model: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def training_corpus_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def training_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three labelled corpus files as one training table, duplicates kept."""
-    return training_corpus(JobContext(spark, tables_dir).table("corpus_lines"))
+    return bayes_ops.training_corpus(JobContext(spark, tables_dir).table("corpus_lines"))
 
 
 def train_char_bayes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,7 +65,7 @@ def post_sentence_class(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select("id", "n_sentences", "mean_score", "sentence_class")
 
 
-def ensemble_label_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ensemble_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five-point label from the Naive Bayes class plus the sentence class."""
     ctx = JobContext(spark, tables_dir)
     return with_labels(ctx.distinct_posts(["text"]), ctx.refs.lexicon, ctx.char_model) \
@@ -80,7 +81,7 @@ def ensemble_label_corrected(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scorer_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cross-tabulation of the Naive Bayes class against the sentence class."""
-    labelled = ensemble_label_job(spark, tables_dir)
+    labelled = ensemble_label(spark, tables_dir)
     counts = labelled.groupBy("nb_class", "sentence_class").agg(F.count(F.lit(1)).alias("posts"))
     # at most 3 x 3 rows remain, so a global window over them is trivial
     total = F.sum("posts").over(Window.partitionBy())
@@ -143,9 +144,9 @@ def load_lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 __all__ = [
-    "bayes_predict", "ensemble_label_corrected", "ensemble_label_job",
+    "bayes_predict", "ensemble_label_corrected", "ensemble_label",
     "evaluate_bayes_on_csv", "lexicon_sentence_score", "load_lexicon", "parse_labelled_csv",
     "parse_vector_lines", "post_sentence_class", "score_test_lines", "scorer_agreement",
     "train_bayes_from_vectors", "train_char_bayes", "train_word_bayes",
-    "training_corpus_job",
+    "training_corpus",
 ]
