@@ -41,14 +41,17 @@ def build_session(master: str | None = None, app: str = "matchmood",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    The cluster names this folder.  Only when it is unset (a local run or a
-    test) is a private folder created and registered for the session.
+    On a cluster this setting names a folder every executor can reach, and it
+    is required.  Only a local-mode session without it (a test or a laptop
+    run) gets a private folder, registered for the session.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         current = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = current.get() if current.isDefined() else None
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="matchmood-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
     current = spark.sparkContext._jsc.sc().getCheckpointDir()
