@@ -1,8 +1,8 @@
 """Time-window reports, author sessions and approximate statistics.
 
 Window reports aggregate by window key with partial aggregation.  Quantiles
-and distinct counts use Spark's mergeable sketches (``percentile_approx``,
-``approx_count_distinct``), whose per-task state is bounded whatever the
+and distinct counts use mergeable sketches (``percentile_approx``,
+``hll_sketch_agg``), whose per-task state is bounded whatever the
 group size, so a hot match or label never needs one task to hold its rows.
 """
 
@@ -22,7 +22,9 @@ from matchmood.plans.context import JobContext
 SESSION_GAP_SECONDS = 600
 # Relative rank error of percentile sketches: 1 / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
-DISTINCT_RSD = 0.02
+# HLL sketch size (log2 of buckets): about 1.6% standard error once the
+# sketch leaves its exact list/set modes, which cover small groups.
+HLL_LG_K = 12
 HEAVY_HITTER_SHARE = 20  # a heavy hashtag is used in more than 1/20 of all uses
 HEAVY_HITTER_LIMIT = 20
 
@@ -74,10 +76,15 @@ def author_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_authors_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """HyperLogLog estimate of distinct authors per match and minute."""
+    """HyperLogLog estimate of distinct authors per match and minute.
+
+    DataSketches HLL sketches are mergeable, so partial sketches are built
+    before the shuffle; small groups stay in the sketch's exact modes.
+    """
     matched = JobContext(spark, tables_dir).matched(["user"])
+    sketch = F.hll_sketch_agg(F.col("user.id"), HLL_LG_K)
     return (matched.groupBy("match_id", F.date_trunc("minute", "created_at").alias("minute"))
-            .agg(F.approx_count_distinct("user.id", DISTINCT_RSD).alias("authors_estimate")))
+            .agg(F.hll_sketch_estimate(sketch).alias("authors_estimate")))
 
 
 def approx_arrival_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
