@@ -2,9 +2,9 @@
 
 Training is a distributed aggregation: features are summed per
 ``(label, bucket)`` with a map-side partial aggregate, so the shuffle carries
-at most ``classes x buckets`` rows per task whatever the corpus size.  The
-fitted model is a small table ``(label, log_prior, log_theta)`` whose size is
-fixed by the number of classes and buckets, never by the data.  Scoring folds
+at most ``classes x buckets`` rows per task whatever the corpus size.  Those
+per-class sums (bounded by classes and buckets, never by the data) are
+collected and smoothed into a small model ``(label, log_prior, log_theta)``.  Scoring folds
 the model into the plan as literal arrays, so every post is scored by a JVM
 expression with no join, no shuffle and no Python.
 
@@ -21,15 +21,17 @@ Ties go to the lowest label, and predictions are the stored labels themselves
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchmood.functions.text import WS_RUN, utf16_buckets
+from matchmood.schemas import MODEL_SCHEMA
 from matchmood.sources.reference import bounded_collect
 
 NUM_BUCKETS = 900
@@ -49,11 +51,6 @@ def training_corpus(corpus_lines: DataFrame) -> DataFrame:
     return out
 
 
-def corpus_classes(spark: SparkSession) -> DataFrame:
-    """The fixed class set of the corpus model: one row per label."""
-    return spark.createDataFrame([(v,) for v in sorted(CORPUS_LABELS.values())], "label int")
-
-
 def char_counts(examples: DataFrame, text_col: str = "text") -> DataFrame:
     """(label, bucket, tf): UTF-16 code units of each example, summed per class."""
     return (examples.select("label", F.explode(utf16_buckets(F.col(text_col), NUM_BUCKETS)).alias("bucket"))
@@ -85,55 +82,53 @@ def word_counts(examples: DataFrame, text_col: str = "text") -> DataFrame:
             .where(F.col("tf") > 0))
 
 
-def fit(counts: DataFrame, examples: DataFrame, classes: DataFrame, num_features: int) -> DataFrame:
-    """Model table ``(label, log_prior, log_theta)`` from per-class feature sums.
+def fit(counts: DataFrame, examples: DataFrame, num_features: int,
+        classes: list[int] | None = None) -> "NaiveBayesModel":
+    """Fit from per-class feature sums.
 
-    ``counts``: (label, bucket, tf), buckets 0-based.  ``examples``: one row per
-    example with its label.  ``classes``: the labels to emit.  Absent buckets
-    get the smoothed zero count.
+    ``counts``: (label, bucket, tf) already summed per class, buckets 0-based.
+    ``examples``: one row per example with its label.  ``classes``: the labels
+    to model (default: the labels present).  Both inputs are reduced by Spark
+    to at most ``classes x num_features`` numbers, which are collected (size
+    checked) and smoothed on the driver, as MLlib does with its per-class sums.
     """
-    n_c = examples.groupBy("label").agg(F.count(F.lit(1)).alias("n_c"))
-    per_label = counts.groupBy("label").agg(
-        F.map_from_entries(F.collect_list(F.struct(F.col("bucket").cast("int"), F.col("tf").cast("double"))))
-        .alias("tf_map"),
-        F.sum("tf").cast("double").alias("t_c"))
-    every = Window.partitionBy()  # over at most K class rows
-    model = (classes.select(F.col("label").cast("int").alias("label"))
-             .join(n_c, "label", "left").join(per_label, "label", "left")
-             .withColumn("n_c", F.coalesce(F.col("n_c"), F.lit(0)))
-             .withColumn("n", F.sum("n_c").over(every))
-             .withColumn("k", F.count(F.lit(1)).over(every)))
-    return model.select(
-        "label",
-        F.log((F.col("n_c") + 1) / (F.col("n") + F.col("k"))).alias("log_prior"),
-        F.transform(
-            F.sequence(F.lit(0), F.lit(num_features - 1)),
-            lambda j: F.log(
-                (F.coalesce(F.try_element_at(F.col("tf_map"), j), F.lit(0.0)) + 1)
-                / (F.coalesce(F.col("t_c"), F.lit(0.0)) + num_features))).alias("log_theta"))
-
-
-def train_char_model(spark: SparkSession, corpus_lines: DataFrame) -> DataFrame:
-    """Character-hashed model of the corpus files (one row per label 0, 1, 2)."""
+    n_rows = bounded_collect(examples.groupBy("label").agg(F.count(F.lit(1)).alias("n")),
+                             MAX_MODEL_CLASSES, "model classes")
+    n_c = {int(r.label): int(r.n) for r in n_rows}
+    labels = sorted(classes if classes is not None else n_c)
+    sums = {label: [0.0] * num_features for label in labels}
+    for r in bounded_collect(counts, MAX_MODEL_CLASSES * num_features, "model feature sums"):
+        if int(r.label) in sums:
+            sums[int(r.label)][int(r.bucket)] += float(r.tf)
+    total, k = sum(n_c.get(label, 0) for label in labels), len(labels)
+    priors, thetas = [], []
+    for label in labels:
+        t_c = sum(sums[label])
+        priors.append(math.log((n_c.get(label, 0) + 1) / (total + k)))
+        thetas.append(tuple(math.log((t + 1) / (t_c + num_features)) for t in sums[label]))
+    return NaiveBayesModel(tuple(labels), tuple(priors), tuple(thetas))
+
+
+def train_char_model(corpus_lines: DataFrame) -> "NaiveBayesModel":
+    """Character-hashed model of the corpus files (labels 0, 1, 2)."""
     examples = training_corpus(corpus_lines)
-    return fit(char_counts(examples), examples, corpus_classes(spark), NUM_BUCKETS)
+    return fit(char_counts(examples), examples, NUM_BUCKETS, sorted(CORPUS_LABELS.values()))
 
 
-def train_word_model(spark: SparkSession, corpus_lines: DataFrame) -> DataFrame:
-    """Word-hashed model of the corpus files (one row per label 0, 1, 2)."""
+def train_word_model(corpus_lines: DataFrame) -> "NaiveBayesModel":
+    """Word-hashed model of the corpus files (labels 0, 1, 2)."""
     examples = training_corpus(corpus_lines)
-    return fit(word_counts(examples), examples, corpus_classes(spark), NUM_BUCKETS)
+    return fit(word_counts(examples), examples, NUM_BUCKETS, sorted(CORPUS_LABELS.values()))
 
 
-def train_vector_model(vectors: DataFrame, num_features: int = 3) -> DataFrame:
+def train_vector_model(vectors: DataFrame, num_features: int = 3) -> "NaiveBayesModel":
     """Model of ready-made vectors (label, features): rows with exactly
     ``num_features`` non-negative features; classes are the labels present."""
     usable = vectors.where((F.size("features") == num_features)
                            & F.forall("features", lambda x: x >= 0))
     counts = (usable.select("label", F.posexplode("features").alias("bucket", "tf"))
               .groupBy("label", "bucket").agg(F.sum("tf").alias("tf")))
-    classes = usable.select("label").distinct()
-    return fit(counts, usable, classes, num_features)
+    return fit(counts, usable, num_features)
 
 
 @dataclass(frozen=True)
@@ -149,6 +144,12 @@ class NaiveBayesModel:
         return cls(tuple(int(r.label) for r in rows), tuple(float(r.log_prior) for r in rows),
                    tuple(tuple(float(x) for x in r.log_theta) for r in rows))
 
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """The model as a table (label, log_prior, log_theta)."""
+        rows = [(label, prior, list(theta))
+                for label, prior, theta in zip(self.labels, self.log_prior, self.log_theta)]
+        return spark.createDataFrame(rows, MODEL_SCHEMA)
+
     def _theta(self, i: int) -> Column:
         return F.array(*[F.lit(x) for x in self.log_theta[i]])
 

@@ -1,7 +1,9 @@
 """Shared inputs of the named jobs: tables, reference data and models.
 
-A ``JobContext`` reads each landed table lazily and loads the small reference
-tables and the fitted model once per job.
+A ``JobContext`` reads each landed table lazily.  The small reference tables
+and the fitted models are built once per version of their input files and
+reused by later jobs of the same process: the cache key holds each input's
+path, size and modification time, so a changed file is read again.
 """
 
 from __future__ import annotations
@@ -15,7 +17,22 @@ from matchmood.operators.enrich import ENRICH_INPUT, enrich_records
 from matchmood.operators.keywords import explode_matches
 from matchmood.operators.posts import distinct_posts
 from matchmood.sources.reference import References, load_references
-from matchmood.sources.tables import read_table
+from matchmood.sources.tables import read_table, table_path
+
+_BUILT: dict[tuple, object] = {}
+
+
+def file_version(spark: SparkSession, path: str) -> tuple:
+    """(length, file count, latest modification time) of a file or folder."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(hpath)
+    latest = 0
+    files = fs.listFiles(hpath, True)
+    while files.hasNext():
+        latest = max(latest, files.next().getModificationTime())
+    return summary.getLength(), summary.getFileCount(), latest
 
 
 class JobContext:
@@ -26,6 +43,13 @@ class JobContext:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
 
+    def _built(self, kind: str, tables: list[str], build):
+        paths = [table_path(self.tables_dir, t) for t in tables]
+        key = (kind, *[(p, file_version(self.spark, p)) for p in paths])
+        if key not in _BUILT:
+            _BUILT[key] = build()
+        return _BUILT[key]
+
     @property
     def posts(self) -> DataFrame:
         return self.table("posts")
@@ -35,23 +59,16 @@ class JobContext:
 
     @cached_property
     def refs(self) -> References:
-        return load_references(self.spark, self.tables_dir)
-
-    @cached_property
-    def char_model_table(self) -> DataFrame:
-        return train_char_model(self.spark, self.table("corpus_lines"))
+        return self._built("references", ["lexicon", "team_aliases", "matches"],
+                           lambda: load_references(self.spark, self.tables_dir))
 
     @cached_property
     def char_model(self) -> NaiveBayesModel:
-        return NaiveBayesModel.from_table(self.char_model_table)
-
-    @cached_property
-    def word_model_table(self) -> DataFrame:
-        return train_word_model(self.spark, self.table("corpus_lines"))
+        return self._built("char-model", ["corpus_lines"], lambda: train_char_model(self.table("corpus_lines")))
 
     @cached_property
     def word_model(self) -> NaiveBayesModel:
-        return NaiveBayesModel.from_table(self.word_model_table)
+        return self._built("word-model", ["corpus_lines"], lambda: train_word_model(self.table("corpus_lines")))
 
     def matched(self, columns: list[str] | None = None) -> DataFrame:
         """Keyword-matching posts, one row per (post, match)."""

@@ -30,12 +30,12 @@ def training_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def train_char_bayes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Character-hashed three-class Naive Bayes model, written as a model table."""
-    return write_model(spark, JobContext(spark, tables_dir).char_model_table, "char-model")
+    return write_model(spark, JobContext(spark, tables_dir).char_model.to_table(spark), "char-model")
 
 
 def train_word_bayes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word-hashed three-class Naive Bayes model, written as a model table."""
-    return write_model(spark, JobContext(spark, tables_dir).word_model_table, "word-model")
+    return write_model(spark, JobContext(spark, tables_dir).word_model.to_table(spark), "word-model")
 
 
 def bayes_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,7 +109,7 @@ def parse_vector_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def train_bayes_from_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Naive Bayes on ready-made 3-feature vectors, keeping the labels present."""
     vectors = parse_vectors(JobContext(spark, tables_dir).table("vector_lines"))
-    return write_model(spark, train_vector_model(vectors, 3), "vector-model")
+    return write_model(spark, train_vector_model(vectors, 3).to_table(spark), "vector-model")
 
 
 def evaluate_bayes_on_csv(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -75,21 +75,25 @@ def clean_lexicon(lexicon: DataFrame) -> DataFrame:
 
 
 def load_lexicon(lexicon: DataFrame) -> Lexicon:
-    polar = clean_lexicon(lexicon.where(F.col("list").isin("positive", "negative"))) \
-        .select("list", "word")
-    stop = (lexicon.where(F.col("list") == "stop")
-            .select(F.trim(F.col("word")).alias("word"))
-            .where(F.col("word") != "").distinct())
-    polar_rows = bounded_collect(polar, MAX_LEXICON_ROWS, "lexicon")
-    stop_rows = bounded_collect(stop, MAX_LEXICON_ROWS, "stop-word list")
-    pos = tuple(sorted(r.word for r in polar_rows if r.list == "positive"))
-    neg = tuple(sorted(r.word for r in polar_rows if r.list == "negative"))
-    return Lexicon(pos, neg, tuple(sorted(r.word for r in stop_rows)))
+    """Word sets from one scan of the lexicon (no shuffle; the table is small and bounded).
+
+    Cleaning runs as Spark expressions so it equals ``clean_lexicon`` exactly;
+    de-duplication of the collected words happens on the driver.
+    """
+    trimmed = F.trim(F.col("word"))
+    rows = bounded_collect(
+        lexicon.where(F.col("list").isin("positive", "negative", "stop") & (trimmed != ""))
+        .select("list", F.lower(trimmed).alias("folded"), trimmed.alias("word")),
+        MAX_LEXICON_ROWS, "lexicon")
+    pos = tuple(sorted({r.folded for r in rows if r.list == "positive"}))
+    neg = tuple(sorted({r.folded for r in rows if r.list == "negative"}))
+    stop = tuple(sorted({r.word for r in rows if r.list == "stop"}))
+    return Lexicon(pos, neg, stop)
 
 
 def load_aliases(team_aliases: DataFrame) -> dict[str, tuple[str, ...]]:
     """Alias values per team exactly as stored (repeats removed)."""
-    rows = bounded_collect(team_aliases.select("team", "alias").distinct(), MAX_ALIAS_ROWS, "team_aliases")
+    rows = bounded_collect(team_aliases.select("team", "alias"), MAX_ALIAS_ROWS, "team_aliases")
     out: dict[str, set[str]] = {}
     for r in rows:
         out.setdefault(r.team, set()).add(r.alias)

@@ -6,13 +6,13 @@ from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from matchmood.operators.bayes import NaiveBayesModel, fit, train_vector_model, word_counts
+from matchmood.operators.bayes import fit, train_vector_model, word_counts
 
 
 def test_vector_model_keeps_labels_and_matches_formula(spark):
     rows = [(0, [1.0, 0.0, 2.0]), (0, [3.0, 1.0, 0.0]), (2, [0.0, 4.0, 1.0])]
     vectors = spark.createDataFrame(rows, "label int, features array<double>")
-    model = {r.label: r for r in train_vector_model(vectors, 3).collect()}
+    model = {r.label: r for r in train_vector_model(vectors, 3).to_table(spark).collect()}
     assert set(model) == {0, 2}
     assert math.isclose(model[0].log_prior, math.log(3 / 5))
     assert math.isclose(model[2].log_prior, math.log(2 / 5))
@@ -26,8 +26,7 @@ def test_predictions_agree_with_spark_ml(spark):
     examples = spark.createDataFrame(rows, "label int, features array<double>")
     counts = (examples.select("label", F.posexplode("features").alias("bucket", "tf"))
               .groupBy("label", "bucket").agg(F.sum("tf").alias("tf")))
-    table = fit(counts, examples, examples.select("label").distinct(), 4)
-    model = NaiveBayesModel.from_table(table)
+    model = fit(counts, examples, 4)
     probe = spark.createDataFrame([([1.0, 1.0, 0.0, 0.0],), ([0.0, 1.0, 3.0, 0.0],), ([0.0, 0.0, 0.0, 2.0],)],
                                   "tf array<double>")
     ours = [r.p for r in probe.select(model.predict(model.scores_from_dense(F.col("tf"))).alias("p")).collect()]
