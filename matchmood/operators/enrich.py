@@ -17,7 +17,7 @@ from matchmood.functions.profile import (
 )
 from matchmood.functions.text import match_tokens, space_tokens
 from matchmood.operators.bayes import NaiveBayesModel
-from matchmood.operators.keywords import explode_matches
+from matchmood.operators.keywords import MATCH_IDS, explode_match_ids, with_match_ids
 from matchmood.operators.scoring import with_labels
 from matchmood.operators.support import alias_count, alias_count_corrected
 from matchmood.schemas import RECORD_COLUMNS
@@ -26,11 +26,6 @@ from matchmood.sources.reference import References
 ENRICH_INPUT = ["created_at", "text", "source", "user"]
 
 
-def matched_posts(posts: DataFrame, refs: References) -> DataFrame:
-    """Posts repeated once per match they are about (id, match_id, created_at, ...)."""
-    return explode_matches(posts, refs.matches)
-
-
 def with_mentions(df: DataFrame, refs: References, corrected: bool = False) -> DataFrame:
     """Add team1_count, team2_count and margin for each (post, match) row."""
     count = alias_count_corrected if corrected else alias_count
@@ -52,11 +47,16 @@ def enrich_records(posts: DataFrame, refs: References, model: NaiveBayesModel,
     """Index records of keyword-matching posts, one per (post, match).
 
     ``posts`` holds one row per post id with created_at, text, source and
-    user.  With ``keep_internal`` the match_id, teams and created_at columns
-    are kept for downstream reports.
+    user, and optionally ``match_ids`` (from ``keywords.matched_posts``);
+    without it the keyword filter runs here.  On a stream the rows may be raw
+    deliveries: every step is a per-row expression.  Posts are scored once,
+    after the keyword filter and before they are repeated per match.  With
+    ``keep_internal`` the match_id, teams and created_at columns are kept.
     """
+    if MATCH_IDS not in posts.columns:
+        posts = with_match_ids(posts, refs.matches).where(F.size(MATCH_IDS) > 0)
     labelled = with_labels(posts, refs.lexicon, model)
-    rows = with_support(with_mentions(matched_posts(labelled, refs), refs))
+    rows = with_support(with_mentions(explode_match_ids(labelled, refs.matches), refs))
 
     def u(name):
         return F.col(f"user.{name}")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchmood.functions.text import match_tokens
+from matchmood.operators.posts import distinct_posts
 from matchmood.sources.reference import Match
 
 
@@ -57,15 +58,40 @@ def match_lookup(matches: tuple[Match, ...], attr: str) -> Column:
     return _literal_map({m.match_id: getattr(m, attr) for m in matches}, F.lit)
 
 
-def explode_matches(posts: DataFrame, matches: tuple[Match, ...], text_col: str = "text",
-                    created_col: str = "created_at") -> DataFrame:
-    """One row per (post, matched match) with match_id, team1, team2 and match name."""
-    tokens = posts.withColumn("__match_tokens", match_tokens(F.col(text_col)))
-    ids = matched_match_ids(F.col("__match_tokens"), F.col(created_col), matches)
-    out = tokens.withColumn("match_id", F.explode(ids)).drop("__match_tokens")
+MATCH_IDS = "match_ids"
+
+
+def with_match_ids(posts: DataFrame, matches: tuple[Match, ...], text_col: str = "text",
+                   created_col: str = "created_at") -> DataFrame:
+    """Add ``match_ids``: the matches a post row is about (may be empty)."""
+    return posts.withColumn(MATCH_IDS, matched_match_ids(match_tokens(F.col(text_col)), F.col(created_col), matches))
+
+
+def matched_posts(posts: DataFrame, matches: tuple[Match, ...], columns: list[str]) -> DataFrame:
+    """One row per matched post id, with ``columns`` (latest delivery) and ``match_ids``.
+
+    Copies of a post share its text and creation time, so every copy gets the
+    same match ids: the keyword filter runs on each delivery right after the
+    scan, and only matching deliveries reach the shuffle that collapses copies.
+    """
+    cols = list(dict.fromkeys(["created_at", "text"] + [c for c in columns if c != "id"]))
+    tagged = with_match_ids(posts.select("id", "received_at", *cols), matches)
+    kept = tagged.where(F.size(MATCH_IDS) > 0)
+    return distinct_posts(kept, cols + [MATCH_IDS])
+
+
+def explode_match_ids(posts: DataFrame, matches: tuple[Match, ...]) -> DataFrame:
+    """One row per (post, match id in ``match_ids``) with match_id, team1, team2 and match name."""
+    out = posts.withColumn("match_id", F.explode(MATCH_IDS)).drop(MATCH_IDS)
     if not matches:
-        return out.withColumn("team1", F.lit(None).cast("string")) \
-            .withColumn("team2", F.lit(None).cast("string")).withColumn("match", F.lit(None).cast("string"))
+        return (out.withColumn("team1", F.lit(None).cast("string"))
+                .withColumn("team2", F.lit(None).cast("string")).withColumn("match", F.lit(None).cast("string")))
     return (out.withColumn("team1", F.element_at(match_lookup(matches, "team1"), F.col("match_id")))
             .withColumn("team2", F.element_at(match_lookup(matches, "team2"), F.col("match_id")))
             .withColumn("match", F.element_at(match_lookup(matches, "name"), F.col("match_id"))))
+
+
+def explode_matches(posts: DataFrame, matches: tuple[Match, ...], text_col: str = "text",
+                    created_col: str = "created_at") -> DataFrame:
+    """One row per (post, matched match) with match_id, team1, team2 and match name."""
+    return explode_match_ids(with_match_ids(posts, matches, text_col, created_col), matches)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchmood.operators.bayes import NaiveBayesModel, train_char_model, train_word_model
 from matchmood.operators.enrich import ENRICH_INPUT, enrich_records
-from matchmood.operators.keywords import explode_matches
+from matchmood.operators.keywords import explode_match_ids, matched_posts
 from matchmood.operators.posts import distinct_posts
 from matchmood.sources.reference import References, load_references
 from matchmood.sources.tables import read_table, table_path
@@ -70,12 +70,14 @@ class JobContext:
     def word_model(self) -> NaiveBayesModel:
         return self._built("word-model", ["corpus_lines"], lambda: train_word_model(self.table("corpus_lines")))
 
+    def matched_posts(self, columns: list[str] | None = None) -> DataFrame:
+        """Matched post ids (filtered before the shuffle) with ``match_ids``."""
+        return matched_posts(self.posts, self.refs.matches, columns or [])
+
     def matched(self, columns: list[str] | None = None) -> DataFrame:
         """Keyword-matching posts, one row per (post, match)."""
-        cols = list(dict.fromkeys(["created_at", "text"] + (columns or [])))
-        return explode_matches(self.distinct_posts(cols), self.refs.matches)
+        return explode_match_ids(self.matched_posts(columns), self.refs.matches)
 
     def records(self) -> DataFrame:
         """Enriched records with internal columns (match_id, teams, created_at)."""
-        return enrich_records(self.distinct_posts(ENRICH_INPUT), self.refs, self.char_model,
-                              keep_internal=True)
+        return enrich_records(self.matched_posts(ENRICH_INPUT), self.refs, self.char_model, keep_internal=True)

@@ -17,7 +17,7 @@ from matchmood.functions.labels import NEGATIVE_LABELS, POSITIVE_LABELS
 from matchmood.functions.profile import retweet_flag
 from matchmood.functions.text import hashtags, match_tokens
 from matchmood.operators.enrich import with_mentions, with_support
-from matchmood.operators.keywords import explode_matches
+from matchmood.operators.keywords import explode_match_ids
 from matchmood.operators.rankings import top_k_per_group
 from matchmood.operators.scoring import stop_word_split, with_labels, with_polarity
 from matchmood.plans.context import JobContext
@@ -49,8 +49,8 @@ def alias_counts_corrected(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _supported(spark, tables_dir, corrected: bool) -> DataFrame:
     ctx = JobContext(spark, tables_dir)
     model = ctx.word_model if corrected else ctx.char_model
-    labelled = with_labels(ctx.distinct_posts(["created_at", "text"]), ctx.refs.lexicon, model, corrected)
-    rows = with_support(with_mentions(explode_matches(labelled, ctx.refs.matches), ctx.refs, corrected), corrected)
+    labelled = with_labels(ctx.matched_posts(), ctx.refs.lexicon, model, corrected)
+    rows = with_support(with_mentions(explode_match_ids(labelled, ctx.refs.matches), ctx.refs, corrected), corrected)
     return rows.select("id", "match_id", "label", F.col("margin").cast("int").alias("margin"), "supports")
 
 
