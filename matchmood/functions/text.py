@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 WS_RUN = r"\s+"
 NOT_LETTER_OR_WS = r"[^A-Za-z\s]"
 # Characters kept at the edges of a keyword token: letters, digits, '_', '#', '@'.
-TOKEN_EDGE = r"^[^\p{L}\p{Nd}_#@]+|[^\p{L}\p{Nd}_#@]+$"
+KEEP = r"\p{L}\p{Nd}_#@"
+# One whitespace-separated piece, trimmed to its first and last kept character:
+# the piece starts after whitespace (or at the start), leading other
+# characters are skipped, and the group runs greedily to the piece's last
+# kept character.  Pieces without a kept character give no token.
+TRIMMED_PIECE = rf"(?<!\S)[^\s{KEEP}]*([{KEEP}](?:\S*[{KEEP}])?)"
 SENTENCE_BREAK = r"[.!?]+"
 
 
@@ -49,12 +54,11 @@ def match_tokens(text: Column) -> Column:
     """Normalised tokens for keyword, hashtag and corrected alias matching.
 
     Whitespace-separated pieces, stripped at both ends of characters other than
-    letters, digits, '_', '#' and '@', lower-cased; empty pieces dropped.
+    letters, digits, '_', '#' and '@', lower-cased; empty pieces dropped.  One
+    regular-expression pass over the text finds every trimmed piece.
     """
-    stripped = F.transform(
-        F.split(F.coalesce(text, F.lit("")), WS_RUN),
-        lambda t: F.lower(F.regexp_replace(t, TOKEN_EDGE, "")))
-    return F.filter(stripped, lambda t: t != F.lit(""))
+    pieces = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(TRIMMED_PIECE), 1)
+    return F.transform(pieces, lambda t: F.lower(t))
 
 
 def hashtags(tokens: Column) -> Column:

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchmood.functions.text import match_tokens
-from matchmood.operators.posts import distinct_posts
 from matchmood.sources.reference import Match
 
 
@@ -46,10 +45,10 @@ def matched_match_ids(tokens: Column, created_at: Column, matches: tuple[Match,
     term_map = _literal_map(terms, lambda ids: F.array(*[F.lit(i).cast("bigint") for i in ids]))
     starts = _literal_map({m.match_id: m.starts_at for m in matches}, F.lit)
     ends = _literal_map({m.match_id: m.ends_at for m in matches}, F.lit)
-    empty = F.array().cast("array<bigint>")
-    hits = F.array_distinct(F.flatten(F.transform(
-        tokens, lambda t: F.coalesce(F.try_element_at(term_map, t), empty))))
-    return F.filter(hits, lambda m: (created_at >= F.element_at(starts, m))
+    # A hashed IN set drops ordinary tokens before the (linear) map lookup.
+    hits = F.filter(tokens, lambda t: t.isin(*terms))
+    ids = F.array_distinct(F.flatten(F.transform(hits, lambda t: F.element_at(term_map, t))))
+    return F.filter(ids, lambda m: (created_at >= F.element_at(starts, m))
                     & (created_at < F.element_at(ends, m)))
 
 
@@ -68,16 +67,27 @@ def with_match_ids(posts: DataFrame, matches: tuple[Match, ...], text_col: str =
 
 
 def matched_posts(posts: DataFrame, matches: tuple[Match, ...], columns: list[str]) -> DataFrame:
-    """One row per matched post id, with ``columns`` (latest delivery) and ``match_ids``.
-
-    Copies of a post share its text and creation time, so every copy gets the
-    same match ids: the keyword filter runs on each delivery right after the
-    scan, and only matching deliveries reach the shuffle that collapses copies.
+    """One row per post id whose latest delivery matches, with ``columns`` and ``match_ids``.
+
+    A post's fields come from its latest delivery.  Rather than shuffling every
+    wide delivery to find it, two shuffles split the work: every delivery
+    sends only ``(id, received_at)`` to find each post's latest arrival (a hash
+    aggregate with map-side combine), while the keyword filter runs on each
+    delivery right after the scan and only matching deliveries travel with
+    their text.  A semi-join keeps matching deliveries that are their post's
+    latest; copies equal in id and received_at are identical, so dropping
+    duplicates on that pair (already the join's partitioning) leaves one row.
     """
     cols = list(dict.fromkeys(["created_at", "text"] + [c for c in columns if c != "id"]))
-    tagged = with_match_ids(posts.select("id", "received_at", *cols), matches)
-    kept = tagged.where(F.size(MATCH_IDS) > 0)
-    return distinct_posts(kept, cols + [MATCH_IDS])
+    ids = matched_match_ids(match_tokens(F.col("text")), F.col("created_at"), matches)
+    # Exploding a one-element array that is empty when nothing matched filters
+    # rows while computing the match ids once (a filter on a projected column
+    # would be pushed below the projection and evaluate them twice).
+    tagged = posts.select("id", "received_at", *cols,
+                          F.explode(F.filter(F.array(ids), lambda a: F.size(a) > 0)).alias(MATCH_IDS))
+    latest = posts.groupBy("id").agg(F.max("received_at").alias("received_at"))
+    kept = tagged.join(latest, ["id", "received_at"], "left_semi").dropDuplicates(["id", "received_at"])
+    return kept.select("id", *cols, MATCH_IDS)
 
 
 def explode_match_ids(posts: DataFrame, matches: tuple[Match, ...]) -> DataFrame:
