@@ -74,9 +74,9 @@ def matched_posts(posts: DataFrame, matches: tuple[Match, ...], columns: list[st
     sends only ``(id, received_at)`` to find each post's latest arrival (a hash
     aggregate with map-side combine), while the keyword filter runs on each
     delivery right after the scan and only matching deliveries travel with
-    their text.  A semi-join keeps matching deliveries that are their post's
+    their text.  A join keeps matching deliveries that are their post's
     latest; copies equal in id and received_at are identical, so dropping
-    duplicates on that pair (already the join's partitioning) leaves one row.
+    duplicates by id (already the join's partitioning) leaves one row.
     """
     cols = list(dict.fromkeys(["created_at", "text"] + [c for c in columns if c != "id"]))
     ids = matched_match_ids(match_tokens(F.col("text")), F.col("created_at"), matches)
@@ -85,8 +85,14 @@ def matched_posts(posts: DataFrame, matches: tuple[Match, ...], columns: list[st
     # would be pushed below the projection and evaluate them twice).
     tagged = posts.select("id", "received_at", *cols,
                           F.explode(F.filter(F.array(ids), lambda a: F.size(a) > 0)).alias(MATCH_IDS))
-    latest = posts.groupBy("id").agg(F.max("received_at").alias("received_at"))
-    kept = tagged.join(latest, ["id", "received_at"], "left_semi").dropDuplicates(["id", "received_at"])
+    latest = posts.groupBy(F.col("id").alias("latest_id")).agg(F.max("received_at").alias("latest_at"))
+    # Joining on the id alone keeps both sides partitioned by id, so the join
+    # and the duplicate drop below reuse the aggregate's shuffle.  No delivery
+    # arrives after its post's latest, so ">=" selects the latest ones.
+    on = (F.col("id") == F.col("latest_id")) & (F.col("received_at") >= F.col("latest_at"))
+    # An inner join (one latest row per id) stays above the keyword filter; a
+    # semi-join would be moved below it and carry every delivery.
+    kept = tagged.join(latest, on, "inner").dropDuplicates(["id"])
     return kept.select("id", *cols, MATCH_IDS)
 
 
