@@ -1,6 +1,7 @@
 """Streams over landed files agree with the batch jobs, across stops and restarts."""
 
 import os
+import re
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -112,7 +113,9 @@ def test_support_totals_stream_equals_batch(spark, tables, scratch):
     assert got == {(r.match, r.supports): r.posts for r in batch.collect()}
 
 
-def test_enrichment_plan_has_one_shuffle_and_no_python(spark, tables):
+def test_enrichment_shuffles_only_by_post_id_and_runs_no_python(spark, tables):
     plan = JobContext(spark, tables).records()._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange hashpartitioning") == 1
+    exchanges = re.findall(r"Exchange hashpartitioning\((\w+)#", plan)
+    # one narrow shuffle finds each post's latest arrival, one carries matching deliveries
+    assert exchanges and len(exchanges) <= 2 and set(exchanges) == {"id"}
     assert "EvalPython" not in plan and "ArrowEvalPython" not in plan
