@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 from collections import Counter
 from decimal import Decimal
@@ -48,6 +49,11 @@ def canon(value, places: int = 6):
         return value.isoformat()
     if hasattr(value, "item"):
         return canon(value.item(), places)
+    if isinstance(value, str) and value.startswith("{") and value.endswith("}"):
+        try:
+            return ("json", canon(json.loads(value), places))
+        except ValueError:
+            return value
     return value
 
 
