@@ -152,7 +152,7 @@ def top_authors_by_followers(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_post = copies.groupBy("id").agg(F.max("user_id").alias("user_id"), F.max("followers").alias("followers"))
     joined = matched.join(per_post, "id")
     per_author = (joined.groupBy("match_id", "user_id")
-                  .agg(F.max("followers").alias("followers"), F.countDistinct("id").alias("posts"))
+                  .agg(F.max("followers").alias("followers"), F.count(F.lit(1)).alias("posts"))
                   .where(F.col("followers").isNotNull()))
     top = top_k_per_group(per_author, ["match_id"], [F.desc("followers"), F.asc("user_id")], 10, ["user_id"])
     return top.select("match_id", "rank", "user_id", F.col("followers").cast("int").alias("followers"), "posts")
@@ -163,8 +163,9 @@ def top_retweeted_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = JobContext(spark, tables_dir).matched()
     rts = m.where(F.col("text").startswith("RT @") & (F.instr(F.col("text"), ": ") > 0))
     original = F.expr("substring(text, instr(text, ': ') + 2)")
+    # matched rows are unique per (post, match), so a count is the distinct post count
     per = (rts.select("match_id", "id", original.alias("original"))
-           .groupBy("match_id", "original").agg(F.countDistinct("id").alias("retweets")))
+           .groupBy("match_id", "original").agg(F.count(F.lit(1)).alias("retweets")))
     top = top_k_per_group(per, ["match_id"], [F.desc("retweets"), F.asc("original")], 10, ["original"])
     return top.select("match_id", "rank", "original", "retweets")
 
@@ -191,8 +192,9 @@ def lexicon_word_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def busiest_seconds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five seconds with the most posts for each match."""
     m = JobContext(spark, tables_dir).matched()
+    # matched rows are unique per (post, match), so a count is the distinct post count
     per = m.groupBy("match_id", F.date_trunc("second", "created_at").alias("second")) \
-        .agg(F.countDistinct("id").alias("posts"))
+        .agg(F.count(F.lit(1)).alias("posts"))
     top = top_k_per_group(per, ["match_id"], [F.desc("posts"), F.asc("second")], 5, ["second"])
     return top.select("match_id", "rank", "second", "posts")
 
