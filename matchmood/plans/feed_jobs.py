@@ -15,8 +15,9 @@ def classified_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_post_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid feed posts, one row per id (latest received_at, then highest record_id)."""
-    return feed_source.collapse_posts(feed_source.valid_records(classified_feed(spark, tables_dir)))
+    """Valid feed posts, one row per id (latest received_at, then highest record_id),
+    written with the quarantined records and delete notices beside them."""
+    return write_ingested_feed(spark, tables_dir, scratch_path(spark, "ingested-feed"))
 
 
 def write_ingested_feed(spark: SparkSession, tables_dir: str, out_path: str) -> DataFrame:

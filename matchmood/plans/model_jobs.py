@@ -14,6 +14,7 @@ from matchmood.session import scratch_path
 from matchmood.sources import reference as ref
 from matchmood.sources.text_lines import parse_labelled_csv as parse_csv_lines
 from matchmood.sources.text_lines import parse_vector_lines as parse_vectors
+from matchmood.sources.text_lines import rejected_vector_lines as rejected_vectors
 
 
 def write_model(spark: SparkSession, model: DataFrame, name: str) -> DataFrame:
@@ -101,9 +102,18 @@ def parse_labelled_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_csv_lines(JobContext(spark, tables_dir).table("labelled_csv"))
 
 
+def write_parsed_vectors(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Write valid vectors (``vectors``) and rejected lines with file and line number
+    (``rejects``) under ``out_dir``; returns the vectors."""
+    lines = JobContext(spark, tables_dir).table("vector_lines")
+    parse_vectors(lines).write.mode("overwrite").parquet(f"{out_dir}/vectors")
+    rejected_vectors(lines).write.mode("overwrite").parquet(f"{out_dir}/rejects")
+    return spark.read.parquet(f"{out_dir}/vectors")
+
+
 def parse_vector_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid 'label,f1 f2 f3' lines as (label, features)."""
-    return parse_vectors(JobContext(spark, tables_dir).table("vector_lines"))
+    """Valid 'label,f1 f2 f3' lines as (label, features); rejected lines are reported beside them."""
+    return write_parsed_vectors(spark, tables_dir, scratch_path(spark, "vectors"))
 
 
 def train_bayes_from_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

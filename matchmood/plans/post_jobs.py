@@ -16,6 +16,7 @@ from matchmood.operators import posts as posts_ops
 from matchmood.operators.bayes import NUM_BUCKETS
 from matchmood.operators.scoring import stop_word_split, with_polarity
 from matchmood.plans.context import JobContext
+from matchmood.session import scratch_path
 
 
 def dedupe_post_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -28,9 +29,19 @@ def latest_author_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return posts_ops.latest_author_profiles(JobContext(spark, tables_dir).posts)
 
 
+def write_validated_posts(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Split delivered rows into ``clean`` (no reason, unchanged) and ``quarantine``
+    (one row per row and reason) tables under ``out_dir``; returns the quarantine table."""
+    checked = posts_ops.validation_reasons(JobContext(spark, tables_dir).posts)
+    checked.where(F.size("reasons") == 0).drop("reasons").write.mode("overwrite").parquet(f"{out_dir}/clean")
+    (checked.select("id", "received_at", F.explode("reasons").alias("reason"))
+     .write.mode("overwrite").parquet(f"{out_dir}/quarantine"))
+    return spark.read.parquet(f"{out_dir}/quarantine")
+
+
 def quarantine_invalid_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Delivered rows unusable for scoring, one row per (row, reason)."""
-    return posts_ops.quarantine_rows(JobContext(spark, tables_dir).posts)
+    """Delivered rows unusable for scoring, one row per (row, reason), written beside the clean rows."""
+    return write_validated_posts(spark, tables_dir, scratch_path(spark, "validated-posts"))
 
 
 def _per_post(spark, tables_dir, columns, **exprs) -> DataFrame:

@@ -18,6 +18,7 @@ from matchmood.operators.windows import (
     SLIDE, TUMBLING, lag_seconds, late_arrivals, polarity_totals, post_line, report_line,
 )
 from matchmood.plans.context import JobContext
+from matchmood.session import scratch_path
 
 SESSION_GAP_SECONDS = 600
 # Relative rank error of percentile sketches: 1 / QUANTILE_ACCURACY.
@@ -33,7 +34,7 @@ def _flagged_posts(ctx: JobContext) -> DataFrame:
     return with_polarity(ctx.distinct_posts(["created_at", "text"]), ctx.refs.lexicon)
 
 
-def window_sentiment_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def window_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """10-second tumbling totals of one-hot polarity over all posts, with the report line."""
     totals = polarity_totals(_flagged_posts(JobContext(spark, tables_dir)), TUMBLING)
     return totals.select("window_start", "window_end", "positive", "negative", "neutral",
@@ -49,11 +50,21 @@ def window_report_post_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
                                                         F.col("neutral")).alias("value"))
 
 
-def write_window_report(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
-    """Write the per-post lines and the window lines as text files under ``out_dir``."""
+def write_window_report(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Write the report under ``out_dir``: per-post lines (``posts``, text), the window
+    table (``windows``, Parquet) and the window lines in time order (``report``, text).
+    Returns the window table read back."""
     window_report_post_lines(spark, tables_dir).select("value").write.mode("overwrite").text(f"{out_dir}/posts")
-    (window_sentiment_report(spark, tables_dir).orderBy("window_start")
-     .select(F.col("line").alias("value")).write.mode("overwrite").text(f"{out_dir}/windows"))
+    window_totals(spark, tables_dir).write.mode("overwrite").parquet(f"{out_dir}/windows")
+    windows = spark.read.parquet(f"{out_dir}/windows")
+    (windows.orderBy("window_start").select(F.col("line").alias("value"))
+     .write.mode("overwrite").text(f"{out_dir}/report"))
+    return windows
+
+
+def window_sentiment_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The window report over all posts, written as text and table; returns the windows."""
+    return write_window_report(spark, tables_dir, scratch_path(spark, "window-report"))
 
 
 def sliding_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
