@@ -19,7 +19,7 @@ touches only the partitions present in the data.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,13 +93,19 @@ def _hour_floor(ts: datetime) -> datetime:
     return ts.replace(minute=0, second=0, microsecond=0)
 
 
-def _check_bounds(start: datetime, end: datetime) -> None:
-    # Stored documents carry created_at as millisecond text, so bounds must be
-    # whole milliseconds for the range test on stored text to be exact.
+def _bounds(start: datetime, end: datetime) -> tuple[datetime, datetime]:
+    """UTC-aware range bounds (naive bounds are read as UTC), checked.
+
+    Stored documents carry created_at as millisecond text, so bounds must be
+    whole milliseconds for the range test on stored text to be exact.
+    """
+    start, end = (t.astimezone(timezone.utc) if t.tzinfo else t.replace(tzinfo=timezone.utc)
+                  for t in (start, end))
     if start.microsecond % 1000 or end.microsecond % 1000:
         raise ValueError("backfill bounds must be whole milliseconds")
     if not start < end:
         raise ValueError("backfill range is empty")
+    return start, end
 
 
 def _stored_created_at() -> Column:
@@ -115,7 +121,7 @@ def backfill_documents(spark: SparkSession, records: DataFrame, path: str,
     a range bound, documents outside the range are kept: they are staged under
     ``scratch`` (a fresh folder) and rewritten with the new documents.
     """
-    _check_bounds(start, end)
+    start, end = _bounds(start, end)
     in_range = (F.col("created_at") >= F.lit(start)) & (F.col("created_at") < F.lit(end))
     hour = F.date_trunc("hour", F.col("created_at"))
     fresh = json_ready(records.where(in_range)).select(*RECORD_COLUMNS, "match", hour.alias("hour"))
@@ -135,7 +141,7 @@ def backfill_documents(spark: SparkSession, records: DataFrame, path: str,
 
 def read_documents_in_range(spark: SparkSession, path: str, start: datetime, end: datetime) -> DataFrame:
     """(match, TweetID, doc) of stored documents created in ``[start, end)``."""
-    _check_bounds(start, end)
+    start, end = _bounds(start, end)
     raw = spark.read.schema(HOUR_SCHEMA).json(path)
     hours = (F.col("hour") >= F.lit(_hour_floor(start))) & (F.col("hour") < F.lit(end))
     created = _stored_created_at()
