@@ -35,6 +35,7 @@ def test_backfill_reruns_leave_one_copy_and_keep_other_ranges(spark, data_root,
                                 records.where(F.col("created_at") < F.lit(cut)).select("match", "TweetID").collect())
     got = docs.read_documents_in_range(spark, out, cut, end).count()
     assert got == records.where(F.col("created_at") >= F.lit(cut)).count()
+    records.unpersist()
 
 
 def test_posts_by_match_table_rerun_adds_no_copies(spark, data_root, scratch):

@@ -114,6 +114,7 @@ def test_support_totals_stream_equals_batch(spark, tables, scratch):
 
 
 def test_enrichment_shuffles_only_by_post_id_and_runs_no_python(spark, tables):
+    spark.catalog.clearCache()
     plan = JobContext(spark, tables).records()._jdf.queryExecution().executedPlan().toString()
     exchanges = re.findall(r"Exchange hashpartitioning\((\w+)#", plan)
     # one narrow shuffle finds each post's latest arrival, one carries matching deliveries
