@@ -8,6 +8,7 @@ group size, so a hot match or label never needs one task to hold its rows.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,18 +35,28 @@ def _flagged_posts(ctx: JobContext) -> DataFrame:
     return with_polarity(ctx.distinct_posts(["created_at", "text"]), ctx.refs.lexicon)
 
 
-def window_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """10-second tumbling totals of one-hot polarity over all posts, with the report line."""
-    totals = polarity_totals(_flagged_posts(JobContext(spark, tables_dir)), TUMBLING)
+def _totals_with_line(flagged: DataFrame) -> DataFrame:
+    totals = polarity_totals(flagged, TUMBLING)
     return totals.select("window_start", "window_end", "positive", "negative", "neutral",
                          report_line(F.col("positive"), F.col("negative"), F.col("neutral")).alias("line"))
 
 
+def _flagged_with_kept(ctx: JobContext) -> DataFrame:
+    kept, _ = stop_word_split(F.col("text"), ctx.refs.lexicon)
+    return _flagged_posts(ctx).withColumn("kept", F.array_join(kept, " "))
+
+
+def window_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """10-second tumbling totals of one-hot polarity over all posts, with the report line."""
+    return _totals_with_line(_flagged_posts(JobContext(spark, tables_dir)))
+
+
 def window_report_post_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-post report lines: kept tokens after stop words and the three flags."""
-    ctx = JobContext(spark, tables_dir)
-    kept, _ = stop_word_split(F.col("text"), ctx.refs.lexicon)
-    flagged = _flagged_posts(ctx).withColumn("kept", F.array_join(kept, " "))
+    return _post_lines(_flagged_with_kept(JobContext(spark, tables_dir)))
+
+
+def _post_lines(flagged: DataFrame) -> DataFrame:
     return flagged.select("id", "created_at", post_line(F.col("kept"), F.col("pos"), F.col("neg"),
                                                         F.col("neutral")).alias("value"))
 
@@ -53,9 +64,14 @@ def window_report_post_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_window_report(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """Write the report under ``out_dir``: per-post lines (``posts``, text), the window
     table (``windows``, Parquet) and the window lines in time order (``report``, text).
-    Returns the window table read back."""
-    window_report_post_lines(spark, tables_dir).select("value").write.mode("overwrite").text(f"{out_dir}/posts")
-    window_totals(spark, tables_dir).write.mode("overwrite").parquet(f"{out_dir}/windows")
+    Returns the window table read back.  The flagged posts feed both writes, so
+    they are kept in memory (spilling to disk) between the two."""
+    flagged = _flagged_with_kept(JobContext(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _post_lines(flagged).select("value").write.mode("overwrite").text(f"{out_dir}/posts")
+        _totals_with_line(flagged).write.mode("overwrite").parquet(f"{out_dir}/windows")
+    finally:
+        flagged.unpersist()
     windows = spark.read.parquet(f"{out_dir}/windows")
     (windows.orderBy("window_start").select(F.col("line").alias("value"))
      .write.mode("overwrite").text(f"{out_dir}/report"))
