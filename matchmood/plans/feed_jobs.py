@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from matchmood.operators import upsert as upsert_ops
@@ -21,12 +22,18 @@ def ingest_post_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_ingested_feed(spark: SparkSession, tables_dir: str, out_path: str) -> DataFrame:
-    """Write valid posts, quarantined records and delete notices under ``out_path``."""
-    classified = classified_feed(spark, tables_dir)
-    feed_source.collapse_posts(feed_source.valid_records(classified)).write.mode("overwrite") \
-        .parquet(f"{out_path}/posts")
-    feed_source.quarantined(classified).write.mode("overwrite").parquet(f"{out_path}/quarantine")
-    feed_source.delete_notices(classified).write.mode("overwrite").parquet(f"{out_path}/deletes")
+    """Write valid posts, quarantined records and delete notices under ``out_path``.
+
+    The parsed records feed all three writes, so they are kept in memory
+    (spilling to disk) until the last one is done."""
+    classified = classified_feed(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        feed_source.collapse_posts(feed_source.valid_records(classified)).write.mode("overwrite") \
+            .parquet(f"{out_path}/posts")
+        feed_source.quarantined(classified).write.mode("overwrite").parquet(f"{out_path}/quarantine")
+        feed_source.delete_notices(classified).write.mode("overwrite").parquet(f"{out_path}/deletes")
+    finally:
+        classified.unpersist()
     return spark.read.parquet(f"{out_path}/posts")
 
 

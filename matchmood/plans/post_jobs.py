@@ -7,6 +7,7 @@ partial aggregation), then pure projections.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,10 +33,13 @@ def latest_author_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_validated_posts(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """Split delivered rows into ``clean`` (no reason, unchanged) and ``quarantine``
     (one row per row and reason) tables under ``out_dir``; returns the quarantine table."""
-    checked = posts_ops.validation_reasons(JobContext(spark, tables_dir).posts)
-    checked.where(F.size("reasons") == 0).drop("reasons").write.mode("overwrite").parquet(f"{out_dir}/clean")
-    (checked.select("id", "received_at", F.explode("reasons").alias("reason"))
-     .write.mode("overwrite").parquet(f"{out_dir}/quarantine"))
+    checked = posts_ops.validation_reasons(JobContext(spark, tables_dir).posts).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        checked.where(F.size("reasons") == 0).drop("reasons").write.mode("overwrite").parquet(f"{out_dir}/clean")
+        (checked.select("id", "received_at", F.explode("reasons").alias("reason"))
+         .write.mode("overwrite").parquet(f"{out_dir}/quarantine"))
+    finally:
+        checked.unpersist()
     return spark.read.parquet(f"{out_dir}/quarantine")
 
 
