@@ -14,7 +14,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchmood.llm.blocks import in_blocks, real_id
@@ -70,9 +70,9 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         return pa.table({"anchor": keys.view(np.int64), "block": np.full(len(keys), table["block"][0].as_py(), np.int32) if len(keys) else pa.array([], pa.int32()),
                          "docs": (1 + (first != -last)).astype(np.int8)})
 
-    held = blocks.groupBy("block").applyInArrow(anchors, "anchor long, block int, docs tinyint").repartition("anchor")
-    seen = held.groupBy("anchor").agg(F.sum("docs").alias("in_docs")).where("in_docs > 1")
-    shared = held.join(seen, "anchor").select("block", "anchor")
+    held = blocks.groupBy("block").applyInArrow(anchors, "anchor long, block int, docs tinyint")
+    in_docs = F.sum("docs").over(Window.partitionBy("anchor"))  # a window's rows are at most the number of blocks
+    shared = held.withColumn("in_docs", in_docs).where("in_docs > 1").select("block", "anchor")
 
     def windows(table: pa.Table, wanted: pa.Table) -> pa.Table:
         keys = ids = np.empty(0, np.int64)
@@ -83,9 +83,9 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         return pa.table({"window": keys.view(np.int64), "block": np.full(len(keys), table["block"][0].as_py() if len(table) else 0, np.int32), "first": ids})
 
     by_block = blocks.groupBy("block")
-    starts = by_block.cogroup(shared.groupBy("block")).applyInArrow(windows, "window long, block int, first long").repartition("window")
-    earliest = starts.groupBy("window").agg(F.min("first").alias("earliest"), F.count("*").alias("blocks")).where("blocks > 1")
-    earlier = starts.join(earliest, "window").where("earliest < first").select("block", "window", "earliest")
+    starts = by_block.cogroup(shared.groupBy("block")).applyInArrow(windows, "window long, block int, first long")
+    earliest = F.min("first").over(Window.partitionBy("window"))
+    earlier = starts.withColumn("earliest", earliest).where("earliest < first").select("block", "window", "earliest")
 
     kept = {f.name: f.dataType for f in blocks.schema if f.name not in ("block", "doc_id", "text")}
 
