@@ -11,6 +11,8 @@ gets back the smallest document id that holds it.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
@@ -24,31 +26,25 @@ from matchmood.llm.words import hash_runs, hash_words
 ANCHOR_WORDS = 4
 
 
-def anchored_windows(words: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each window of a text, its own hash and the hash of the anchor it chose."""
-    hashes = hash_words(words)
+def anchors_of(hashes: np.ndarray, length: int) -> np.ndarray:
+    """The hash of the anchor that each window of ``length`` words chooses."""
     runs = hash_runs(hashes, min(ANCHOR_WORDS, length))
     room = length - min(ANCHOR_WORDS, length) + 1
-    if len(runs) < room:
-        return np.empty(0, np.uint64), np.empty(0, np.uint64)
-    return hash_runs(hashes, length, seed=1), sliding_window_view(runs, room).min(axis=1)
+    return sliding_window_view(runs, room).min(axis=1) if len(runs) >= room else np.empty(0, np.uint64)
 
 
-def _windows(table: pa.Table, length: int) -> tuple[list, np.ndarray, np.ndarray, np.ndarray]:
-    """All windows of a block: words by document, then document position, window hash and anchor hash."""
-    words = [text.split() for text in table["text"].to_pylist()]
-    found = [anchored_windows(w, length) for w in words] or [(np.empty(0, np.uint64),) * 2]
-    of = np.repeat(np.arange(len(words)), [len(a) for a, _ in found][: len(words)])
-    return words, of, np.concatenate([a for a, _ in found]), np.concatenate([b for _, b in found])
+def _each(texts: Iterable[list[bytes]], make: Callable[[np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """What ``make`` finds in the word hashes of each text, given as words, end to end, and the position of the text it is from."""
+    found = [make(hash_words(words)) for words in texts]
+    return np.repeat(np.arange(len(found)), [len(x) for x in found]), np.concatenate([np.empty(0, np.uint64), *found])
 
 
 def _first_of_each(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys, ascending, and the smallest id of each."""
-    order = np.lexsort((ids, keys))
-    keys, ids = keys[order], ids[order]
-    new = np.ones(len(keys), bool)
-    new[1:] = keys[1:] != keys[:-1]
-    return keys[new], ids[new]
+    order = np.argsort(keys)
+    keys = keys[order]
+    starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][: len(keys)])
+    return keys[starts], np.minimum.reduceat(ids[order], starts) if len(starts) else ids
 
 
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 13,
@@ -63,11 +59,12 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     blocks = in_blocks(docs, doc_id, text, *more)
 
     def anchors(table: pa.Table) -> pa.Table:
-        _, of, _, anchor = _windows(table, length)
-        ids = table["doc_id"].to_numpy()[of]
+        of, anchor = _each(map(bytes.split, table["text"].to_pylist()), lambda hashes: anchors_of(hashes, length))
+        new = np.r_[True, (anchor[1:] != anchor[:-1]) | (of[1:] != of[:-1])][: len(of)]  # neighbours often choose the same
+        anchor, ids = anchor[new], table["doc_id"].to_numpy()[of[new]]
         keys, first = _first_of_each(anchor, ids)
         _, last = _first_of_each(anchor, -ids)
-        return pa.table({"anchor": keys.view(np.int64), "block": np.full(len(keys), table["block"][0].as_py(), np.int32) if len(keys) else pa.array([], pa.int32()),
+        return pa.table({"anchor": keys.view(np.int64), "block": np.full(len(keys), table["block"][0].as_py(), np.int32),
                          "docs": (1 + (first != -last)).astype(np.int8)})
 
     held = blocks.groupBy("block").applyInArrow(anchors, "anchor long, block int, docs tinyint")
@@ -77,9 +74,17 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     def windows(table: pa.Table, wanted: pa.Table) -> pa.Table:
         keys = ids = np.empty(0, np.int64)
         if len(table) and len(wanted):
-            _, of, window, anchor = _windows(table, length)
-            near = np.isin(anchor.view(np.int64), wanted["anchor"].to_numpy())
-            keys, ids = _first_of_each(window[near], table["doc_id"].to_numpy()[of[near]])
+            shared_here = np.sort(wanted["anchor"].to_numpy().view(np.uint64))
+
+            def near(hashes: np.ndarray) -> np.ndarray:
+                anchor = anchors_of(hashes, length)
+                new = np.flatnonzero(np.r_[True, anchor[1:] != anchor[:-1]][: len(anchor)])
+                at = np.searchsorted(shared_here, anchor[new]).clip(max=len(shared_here) - 1)
+                hit = np.repeat(shared_here[at] == anchor[new], np.diff(np.r_[new, len(anchor)]))
+                return hash_runs(hashes, length, seed=1)[hit] if hit.any() else hit[:0].astype(np.uint64)
+
+            of, window = _each(map(bytes.split, table["text"].to_pylist()), near)
+            keys, ids = _first_of_each(window, table["doc_id"].to_numpy()[of])
         return pa.table({"window": keys.view(np.int64), "block": np.full(len(keys), table["block"][0].as_py() if len(table) else 0, np.int32), "first": ids})
 
     by_block = blocks.groupBy("block")
@@ -90,7 +95,8 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     kept = {f.name: f.dataType for f in blocks.schema if f.name not in ("block", "doc_id", "text")}
 
     def cut(table: pa.Table, elsewhere: pa.Table) -> pa.Table:
-        words, of, window, _ = _windows(table, length)
+        words = [text.split() for text in table["text"].to_pylist()]
+        of, window = _each(words, lambda hashes: hash_runs(hashes, length, seed=1))
         ids = table["doc_id"].to_numpy()
         covered = np.zeros(len(of), bool)
         if len(of):
