@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchmood.llm import packing, substring_dedup, token_files, warc
+from matchmood.llm import decontamination, embedding_dedup, minhash_dedup, packing, substring_dedup, token_files, warc
 from matchmood.session import scratch_path
 from matchmood.sources.tables import read_table
 
@@ -41,3 +41,18 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all pages as web archive bundles, then read them back: size, digest and type of each record."""
     index = warc.write_bundles(read_table(spark, tables_dir, "pages"), scratch_path(spark, "bundles"))
     return warc.read_bundles(index).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group documents whose sets of five-word shingles are at least 75% the same."""
+    return minhash_dedup.near_duplicates(read_table(spark, tables_dir, "documents"), width=5, percent=75)
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group embeddings with a cosine of at least 0.9."""
+    return embedding_dedup.near_vectors(read_table(spark, tables_dir, "embeddings"), cosine=0.9)
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold passages of benchmark items, with the items."""
+    return decontamination.leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
