@@ -2,8 +2,9 @@
 
 A seed is a fixed mask over consecutive words that hashes some positions and ignores the others, so a passage is still
 found when words at ignored positions were replaced.  Every position of a document is hashed under each mask and joined
-with the hashes of the benchmark.  Around each hit the words of both sides are compared in place: the document holds the
-item's passage if a stretch of ``window`` words agrees in enough positions.
+with the hashes of the benchmark.  Hits that put a document and an item in the same alignment belong together: each
+confirms the words under its mask, and the document holds the item's passage if enough words of a stretch are confirmed.
+A group of hits has at most as many positions as its item has words, and no text is moved or read again.
 
 All of it is built-in functions.  Benchmark hashes are broadcast when their number is below a stated bound; beyond it
 they are joined by a shuffle.
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 #: Word positions that each mask hashes.
 MASKS = ((0, 1, 3, 4, 7, 8), (0, 2, 3, 5, 6, 8))
-#: Benchmark hashes that may be broadcast: about 100 bytes each with their item's words shared.
+#: Benchmark hashes that may be broadcast: about 60 bytes each.
 BROADCAST_HASHES = 200_000
 
 
@@ -26,39 +27,40 @@ def word_hashes(text: Column) -> Column:
     return F.transform(F.filter(words, lambda w: w != ""), lambda w: F.xxhash64(w))
 
 
-def seeds(texts: DataFrame, words: str, position: str) -> DataFrame:
-    """One row per text, mask and position: the columns of ``texts``, the position and its hash."""
-    span = 1 + max(max(mask) for mask in MASKS)
-    room = F.size(words) - span + 1
-    shifted = F.arrays_zip(*[F.slice(words, k + 1, room).alias(f"w{k}") for k in range(span)])
-    # Offsets of the words array are cut so that all shifted copies have the same length.
-    rows = texts.where(room > 0).select("*", F.posexplode(shifted).alias(position, "near"))
-    keys = F.array(*[F.xxhash64(F.lit(m), *[F.col(f"near.{k}") for k in mask]) for m, mask in enumerate(MASKS)])
-    return rows.select(*texts.columns, position, F.explode(keys).alias("seed"))
+def seeds(texts: DataFrame, position: str) -> DataFrame:
+    """One row per text, position and mask, with the hash of the words under the mask; ``texts`` has an id and words."""
+    key, span = texts.columns[0], 1 + max(max(mask) for mask in MASKS)
+    room = F.size("words") - span + 1
+    shifted = F.arrays_zip(*[F.slice("words", k + 1, room).alias(f"w{k}") for k in range(span)])
+    rows = texts.where(room > 0).select(key, F.posexplode(shifted).alias(position, "near"))
+    hashes = F.array(*[F.xxhash64(*[F.col(f"near.w{k}") for k in mask]) for mask in MASKS])
+    return rows.select(key, position, F.posexplode(hashes).alias("mask", "seed"))
 
 
-def agreement(window: int, matches: int) -> Column:
-    """Whether some stretch of ``window`` words around the hit, or the whole item if shorter, agrees in ``matches`` words."""
-    before = F.least(F.lit(window), F.col("doc_at"), F.col("item_at"))
-    part = lambda words, at: F.slice(F.col(words), F.col(at) - before + 1, before + 2 * window)
-    same = F.zip_with(part("doc_words", "doc_at"), part("item_words", "item_at"), lambda a, b: F.coalesce((a == b).cast("int"), F.lit(0)))
-    return F.exists(F.transform(F.sequence(F.lit(1), F.lit(2 * window)), lambda i: F.aggregate(F.slice(same, i, window), F.lit(0), lambda n, x: n + x)),
-                    lambda n: n >= F.least(F.lit(matches), F.ceil(F.size("item_words") * matches / window)))
+def agreeing_stretch(positions: Column, window: int, matches: int) -> Column:
+    """Whether some ``window`` consecutive positions hold at least ``matches`` of the given distinct ones."""
+    places = F.array_sort(positions)
+    return F.exists(F.transform(places, lambda _, i: F.get(places, i + matches - 1) - F.get(places, i)), lambda width: width < window)
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id",
           item_text: str = "text", window: int = 13, similarity: float = 0.75) -> DataFrame:
     """One row per document and benchmark item that it holds a passage of: doc_id, item_id, first_word and last_word (the
-    outermost hits in the document, counted in words from 0) and hits.
+    outermost words confirmed in the document, counted from 0) and words (how many are, in the best alignment).
 
     A passage counts if ``similarity`` of ``window`` consecutive words agree in place.  Null, empty and very short texts
     hold nothing.  Rows that repeat an id are reported together; an id that is missing is reported as null.
     """
-    items = benchmark.select(F.col(item_id).alias("item_id"), word_hashes(F.col(item_text)).alias("item_words"))
-    known = seeds(items, "item_words", "item_at")
+    items = benchmark.select(F.col(item_id).alias("item_id"), word_hashes(F.col(item_text)).alias("words"))
+    known = seeds(items, "item_at")
     if known.count() <= BROADCAST_HASHES:
         known = F.broadcast(known)
-    given = docs.select(F.col(doc_id).alias("doc_id"), word_hashes(F.col(text)).alias("doc_words"))
-    hits = seeds(given, "doc_words", "doc_at").join(known, "seed").where(agreement(window, round(window * similarity)))
-    return hits.groupBy("doc_id", "item_id").agg(F.min("doc_at").alias("first_word"), F.max("doc_at").alias("last_word"),
-                                                 F.count("*").alias("hits"))
+    given = docs.select(F.col(doc_id).alias("doc_id"), word_hashes(F.col(text)).alias("words"))
+    hits = seeds(given, "doc_at").join(known, ["mask", "seed"]).withColumn("shift", F.col("doc_at") - F.col("item_at"))
+    under = F.element_at(F.array(*[F.array(*map(F.lit, mask)) for mask in MASKS]), F.col("mask") + 1)
+    aligned = hits.groupBy("doc_id", "item_id", "shift").agg(F.collect_set(F.struct("item_at", under.alias("under"))).alias("hits"))
+    confirmed = F.array_distinct(F.flatten(F.transform("hits", lambda hit: F.transform(hit["under"], lambda k: k + hit["item_at"]))))
+    passages = aligned.select("doc_id", "item_id", "shift", confirmed.alias("confirmed")).where(agreeing_stretch(F.col("confirmed"), window, round(window * similarity)))
+    return passages.groupBy("doc_id", "item_id").agg(F.min(F.col("shift") + F.array_min("confirmed")).alias("first_word"),
+                                                     F.max(F.col("shift") + F.array_max("confirmed")).alias("last_word"),
+                                                     F.max(F.size("confirmed")).alias("words"))
