@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchmood.llm import decontamination, embedding_dedup, minhash_dedup, packing, substring_dedup, token_files, warc
+from matchmood.llm import decontamination, embedding_dedup, minhash_dedup, packing, substring_dedup, token_files, toxicity, warc
 from matchmood.session import scratch_path
 from matchmood.sources.tables import read_table
 
@@ -56,3 +56,12 @@ def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold passages of benchmark items, with the items."""
     return decontamination.leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score all documents for toxicity; a quarter of them, by a checksum of the id, is never learned from."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    field = toxicity.fit(docs, read_table(spark, tables_dir, "labels").where(~held_out))
+    scored = toxicity.score(docs, field, "text", F.col("doc_id"), held_out.alias("held_out"))
+    return scored.select("doc_id", "held_out", F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.3).cast("int").alias("predicted"), "toxic_spans")
