@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchmood.llm import decontamination, embedding_dedup, minhash_dedup, packing, substring_dedup, token_files, toxicity, warc
+from matchmood.llm import decontamination, embedding_dedup, html_extraction, language_model, minhash_dedup, packing, substring_dedup, token_files, toxicity, warc
 from matchmood.session import scratch_path
 from matchmood.sources.tables import read_table
 
@@ -65,3 +65,16 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     field = toxicity.fit(docs, read_table(spark, tables_dir, "labels").where(~held_out))
     scored = toxicity.score(docs, field, "text", F.col("doc_id"), held_out.alias("held_out"))
     return scored.select("doc_id", "held_out", F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.3).cast("int").alias("predicted"), "toxic_spans")
+
+
+def corpus_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The probability of each document under a model of the corpus; a tenth of them, by a checksum of the id, is never
+    learned from."""
+    held_out = lambda doc_id: F.crc32(doc_id.cast("string").cast("binary")) % 10 == 0
+    scored = language_model.score_texts(read_table(spark, tables_dir, "documents"), lambda doc_id: ~held_out(doc_id))
+    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of all web pages."""
+    return html_extraction.extract(read_table(spark, tables_dir, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))

@@ -15,12 +15,11 @@ from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchmood.llm.blocks import in_blocks, real_id
-from matchmood.llm.words import hash_runs, hash_words
+from matchmood.llm.words import hash_runs, hash_words, lowest_near
 
 #: Words in an anchor.
 ANCHOR_WORDS = 4
@@ -29,8 +28,7 @@ ANCHOR_WORDS = 4
 def anchors_of(hashes: np.ndarray, length: int) -> np.ndarray:
     """The hash of the anchor that each window of ``length`` words chooses."""
     runs = hash_runs(hashes, min(ANCHOR_WORDS, length))
-    room = length - min(ANCHOR_WORDS, length) + 1
-    return sliding_window_view(runs, room).min(axis=1) if len(runs) >= room else np.empty(0, np.uint64)
+    return lowest_near(runs, length - min(ANCHOR_WORDS, length) + 1)
 
 
 def _each(texts: Iterable[list[bytes]], make: Callable[[np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:

@@ -6,6 +6,8 @@ A-Z only, which is what the operators define as words.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import xxhash
 
@@ -36,13 +38,29 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
+@lru_cache(maxsize=4)
+def powers(seed: int, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first n powers of an odd number that the seed names, and those of its inverse, modulo 2 ** 64."""
+    base = int(mix(np.array([seed + 1], np.uint64))[0]) | 1
+    make = lambda x: np.multiply.accumulate(np.r_[np.uint64(1), np.full(n - 1, x, np.uint64)])
+    return make(base), make(pow(base, -1, 2**64))
+
+
 def hash_runs(hashes: np.ndarray, length: int, seed: int = 0) -> np.ndarray:
     """One hash for each run of ``length`` consecutive words; none for shorter input."""
     n = len(hashes) - length + 1
     if n <= 0:
         return np.empty(0, np.uint64)
-    factors = np.random.default_rng(seed + length).integers(1, 2**63, length, np.uint64) * np.uint64(2) + np.uint64(1)
-    total = hashes[:n] * factors[0]
-    for k in range(1, length):
-        total += hashes[k : k + n] * factors[k]
-    return mix(total)
+    up, down = powers(seed, 1 << len(hashes).bit_length())
+    total = np.r_[np.uint64(0), np.cumsum(hashes * up[: len(hashes)], dtype=np.uint64)]
+    return mix((total[length:] - total[:-length]) * down[:n] + np.uint64(length))
+
+
+def lowest_near(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of each ``width`` consecutive values; none for shorter input."""
+    if len(values) < width:
+        return values[:0]
+    size = 1
+    while 2 * size <= width:
+        values, size = np.minimum(values[:-size], values[size:]), 2 * size
+    return np.minimum(values[: len(values) - (width - size)], values[width - size :])
