@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Labelled documents that the field is fitted on, at most; chosen by a hash of their id.
-FIT_DOCUMENTS = 4000
+FIT_DOCUMENTS = 2500
 #: Spelling features share this many weights.
 WEIGHTS = 1 << 18
 #: Words in a training sequence; whole documents are cut into such sequences.
