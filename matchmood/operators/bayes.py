@@ -42,13 +42,9 @@ MAX_MODEL_CLASSES = 1_000
 
 def training_corpus(corpus_lines: DataFrame) -> DataFrame:
     """Label the three training files (negative 0, neutral 1, positive 2); keep duplicates."""
-    frames = [corpus_lines.where(F.col("corpus") == name)
-              .select("line_id", F.lit(label).cast("int").alias("label"), "text")
-              for name, label in CORPUS_LABELS.items()]
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
+    label = F.create_map(*[F.lit(x) for item in CORPUS_LABELS.items() for x in item])[F.col("corpus")]
+    return corpus_lines.where(F.col("corpus").isin(*CORPUS_LABELS)).select(
+        "line_id", label.cast("int").alias("label"), "text")
 
 
 def char_counts(examples: DataFrame, text_col: str = "text") -> DataFrame:
@@ -121,14 +117,19 @@ def train_word_model(corpus_lines: DataFrame) -> "NaiveBayesModel":
     return fit(word_counts(examples), examples, NUM_BUCKETS, sorted(CORPUS_LABELS.values()))
 
 
-def train_vector_model(vectors: DataFrame, num_features: int = 3) -> "NaiveBayesModel":
-    """Model of ready-made vectors (label, features): rows with exactly
-    ``num_features`` non-negative features; classes are the labels present."""
+def train_vector_model(vectors: DataFrame, num_features: int = 3) -> DataFrame:
+    """Model table of ready-made vectors (label, features): rows with exactly
+    ``num_features`` non-negative features; classes are the labels present,
+    however many, so the model stays a table."""
     usable = vectors.where((F.size("features") == num_features)
                            & F.forall("features", lambda x: x >= 0))
-    counts = (usable.select("label", F.posexplode("features").alias("bucket", "tf"))
-              .groupBy("label", "bucket").agg(F.sum("tf").alias("tf")))
-    return fit(counts, usable, num_features)
+    sums = F.array(*[F.sum(F.col("features")[i]) for i in range(num_features)])
+    classes = usable.groupBy("label").agg(F.count(F.lit(1)).alias("n"), sums.alias("sums"))
+    total = classes.agg(F.sum("n").alias("examples"), F.count(F.lit(1)).alias("classes"))
+    all_features = F.aggregate("sums", F.lit(0.0), lambda acc, x: acc + x)
+    return classes.join(total).select(  # ``total`` is a single row
+        "label", F.log((F.col("n") + 1) / (F.col("examples") + F.col("classes"))).alias("log_prior"),
+        F.transform("sums", lambda x: F.log((x + 1) / (all_features + num_features))).alias("log_theta"))
 
 
 @dataclass(frozen=True)

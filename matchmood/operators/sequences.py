@@ -15,6 +15,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Left join in which null keys match each other."""
+    renamed = right.withColumnsRenamed({key: f"__right_{key}" for key in keys})
+    same = [left[key].eqNullSafe(renamed[f"__right_{key}"]) for key in keys]
+    return left.join(renamed, same, "left").drop(*[f"__right_{key}" for key in keys])
+
+
 def last_marker(df: DataFrame, keys: list[str], order_col: str, block_col: str,
                 marker_col: str, out_col: str) -> DataFrame:
     """Add ``out_col``: the largest ``marker_col`` over rows of the same key
@@ -30,7 +37,7 @@ def last_marker(df: DataFrame, keys: list[str], order_col: str, block_col: str,
     earlier = Window.partitionBy(*keys).orderBy(block_col) \
         .rowsBetween(Window.unboundedPreceding, -1)
     carried = per_block.select(*keys, block_col, F.max("__block_max").over(earlier).alias("__carry"))
-    return (running.join(carried, [*keys, block_col], "left")
+    return (_join_null_safe(running, carried, [*keys, block_col])
             .withColumn(out_col, F.coalesce(F.col("__running"), F.col("__carry")))
             .drop("__running", "__carry"))
 
@@ -50,7 +57,7 @@ def activity_sessions(events: DataFrame, key: str, time_col: str, gap_seconds: i
     ev = events.withColumn("__block", F.floor(secs / F.lit(gap_us)))
     block_last = (ev.groupBy(key, "__block").agg(F.max(time_col).alias("__prev_block_last"))
                   .withColumn("__block", F.col("__block") + 1))
-    ev = ev.join(block_last, [key, "__block"], "left")
+    ev = _join_null_safe(ev, block_last, [key, "__block"])
     in_block = Window.partitionBy(key, "__block").orderBy(time_col)
     prev = F.coalesce(F.lag(time_col).over(in_block), F.col("__prev_block_last"))
     ev = ev.withColumn("__prev", prev)

@@ -33,7 +33,7 @@ def match_day(matches: tuple[Match, ...]) -> tuple[datetime, datetime]:
 
 
 def _utc(ts: datetime) -> datetime:
-    return ts.astimezone(timezone.utc) if ts.tzinfo else ts.replace(tzinfo=timezone.utc)
+    return ts.astimezone(timezone.utc)  # times that Spark collected are local and carry no zone
 
 
 def backfill(spark: SparkSession, tables_dir: str, out_path: str, start: datetime, end: datetime) -> DataFrame:

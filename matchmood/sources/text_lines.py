@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# One CSV field: a quoted run (doubled quotes inside) or an unquoted run without commas.
-CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One CSV field after its comma: a quoted run (doubled quotes inside) or an unquoted run without commas.
+# The repeats never give back what they matched, so a long field needs no deep recursion.
+CSV_FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
 DECIMAL = r"^[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?$"
 INTEGER = r"^[+-]?\d+$"
 
@@ -29,7 +30,7 @@ def parse_labelled_csv(lines: DataFrame) -> DataFrame:
     doubled quotes standing for one.
     """
     body = lines.where((F.col("line_no") != 1) & (F.col("line") != ""))
-    fields = F.regexp_extract_all(F.col("line"), F.lit(CSV_FIELD), 1)
+    fields = F.regexp_extract_all(F.concat(F.lit(","), "line"), F.lit(CSV_FIELD), 1)
     parsed = body.select("file", "line_no", fields.alias("fields"))
     nature = _unquote(F.try_element_at(F.col("fields"), F.lit(2)))
     norm = F.lower(F.trim(nature))

@@ -40,8 +40,9 @@ def test_sessions_match_brute_force(spark):
     for key in range(2, 40):
         for _ in range(rng.randint(1, 12)):
             events.append((key, base + dt.timedelta(seconds=rng.randint(0, 20000))))
-    events.append((None, base))  # made-up author without an id
-    events.append((2, events[-2][1]))  # exact repeat of an instant
+    # a made-up author without an id, whose three posts belong together
+    events += [(None, base + dt.timedelta(minutes=m)) for m in (8, 13, 20)]
+    events.append((2, events[-4][1]))  # exact repeat of an instant
     df = spark.createDataFrame(events, "k bigint, ts timestamp")
     got = {(r.k, r.session_start): (r.session_end, r.events)
            for r in activity_sessions(df, "k", "ts", 600).collect()}

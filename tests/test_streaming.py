@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from matchmood.plans import match_jobs, window_jobs
+from matchmood.plans import match_jobs, stream_jobs, window_jobs
 from matchmood.plans.context import JobContext
 from matchmood.sinks import documents as docs
 from matchmood.streaming import jobs as S
@@ -94,6 +94,42 @@ def test_window_stream_never_overcounts(spark, tables, scratch):
         r.positive + r.negative + r.neutral for r in exact.values())
 
 
+@pytest.fixture()
+def split_tables(tables, scratch):
+    """The tables again, with posts as a folder of part files."""
+    os.makedirs(f"{scratch}/split")
+    for name in os.listdir(tables):
+        if name != "posts.parquet":
+            os.symlink(f"{tables}/{name}", f"{scratch}/split/{name}")
+    land(f"{tables}/posts.parquet", f"{scratch}/split/posts.parquet", parts=3)
+    return f"{scratch}/split"
+
+
+def test_streams_read_tables_of_several_files_and_report_every_window(spark, tables, split_tables):
+    expected = sorted(r[:5] for r in window_jobs.window_sentiment_report(spark, tables)
+                      .select("window_start", "window_end", "positive", "negative", "neutral").collect())
+    for folder in (tables, split_tables):
+        assert sorted(r[:] for r in stream_jobs.stream_window_counts_watermarked(spark, folder).collect()) == expected
+
+
+def test_support_totals_count_posts_however_late(spark, tables, scratch):
+    ctx = JobContext(spark, tables)
+    records = ctx.records().select("TweetID").limit(1).first()
+    posts = spark.read.parquet(f"{tables}/posts.parquet")
+    landing = f"{scratch}/landing"
+    late = F.col("id") == records.TweetID
+    posts.where(~late).coalesce(1).write.parquet(landing)
+
+    def run():
+        S.run_to_end(lambda: S.start_support_totals(S.read_landed_posts(spark, landing), ctx.refs, ctx.char_model,
+                                                    f"{scratch}/totals", f"{scratch}/ckpt", available_now=True))
+        return S.read_latest_totals(spark, f"{scratch}/totals").agg(F.sum("posts")).first()[0]
+
+    before = run()
+    posts.where(late).coalesce(1).write.mode("append").parquet(landing)  # long after the watermark of any horizon
+    assert run() == before + ctx.records().where(F.col("TweetID") == records.TweetID).count()
+
+
 def test_support_totals_stream_equals_batch(spark, tables, scratch):
     ctx = JobContext(spark, tables)
     landing, out, ckpt = f"{scratch}/landing", f"{scratch}/totals", f"{scratch}/ckpt"
