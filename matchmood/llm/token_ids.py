@@ -13,7 +13,7 @@ from functools import lru_cache
 import regex
 
 #: A process forgets the ids of the parts it has seen when it holds this many.
-KEPT_PARTS = 1_200_000
+KEPT_PARTS = 700_000
 #: White space followed by a space: only there the cut before a space isn't safe.
 DOUBLE = re.compile(r"[\s᠎] ")
 SAFE_CUT = re.compile(r"(?<![\s᠎]) ")
@@ -41,13 +41,15 @@ class TokenIds(dict):
     def encode(self, part: str) -> bytes:
         found = []
         plain = LATIN.fullmatch(part)
-        for piece in PIECES.findall(part) if plain else self.tokenizer.pre_tokenizer.pre_tokenize_str(part):
+        pieces = PIECES.findall(part) if plain else self.tokenizer.pre_tokenizer.pre_tokenize_str(part)
+        keep = plain and len(pieces) > 1  # a part of one piece is remembered as a part
+        for piece in pieces:
             key = piece if plain else piece[0]
             ids = self.pieces.get(key) if plain else None
             if ids is None:
                 signs = key.encode().decode("latin-1").translate(self.signs) if plain else key
                 ids = array("I", [t.id for t in self.model.tokenize(signs)]).tobytes()
-                if plain:
+                if keep:
                     if len(self.pieces) >= KEPT_PARTS:
                         self.pieces.clear()
                     self.pieces[key] = ids
