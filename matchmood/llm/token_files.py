@@ -25,7 +25,7 @@ from matchmood.llm.files import new_file, open_file
 from matchmood.llm.token_ids import token_ids
 
 #: Token ids after which a block is closed.
-BLOCK_IDS = 2_000_000
+BLOCK_IDS = 1_000_000
 #: For each control byte, which of the 4 x 4 bytes of its ranks are in the data.
 PRESENT = np.arange(4) <= ((np.arange(256)[:, None] >> np.arange(0, 8, 2)) & 3)[:, :, None]
 
