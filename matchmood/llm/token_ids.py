@@ -13,7 +13,7 @@ from functools import lru_cache
 import regex
 
 #: A process forgets the ids of the parts it has seen when it holds this many.
-KEPT_PARTS = 250_000
+KEPT_PARTS = 400_000
 #: White space followed by a space: only there the cut before a space isn't safe.
 DOUBLE = re.compile(r"[\s᠎] ")
 SAFE_CUT = re.compile(r"(?<![\s᠎]) ")
