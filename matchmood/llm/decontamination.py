@@ -2,9 +2,9 @@
 
 A seed is a fixed mask over consecutive words that hashes some positions and ignores the others, so a passage is still
 found when words at ignored positions were replaced.  Every position of a document is hashed under each mask and joined
-with the hashes of the benchmark.  Hits that put a document and an item in the same alignment belong together: each
-confirms the words under its mask, and the document holds the item's passage if enough words of a stretch are confirmed.
-A group of hits has at most as many positions as its item has words, and no text is moved or read again.
+with the hashes of the benchmark.  A hit only says where to look: both sides carry the words around it, which are
+compared one by one, and the document holds the item's passage if enough words of a stretch are equal.  The masks are
+chosen so that every stretch of 13 words of which 10 agree gets a hit, wherever the other three are.
 
 All of it is built-in functions.  Benchmark hashes are broadcast when their number is below a stated bound; beyond it
 they are joined by a shuffle.
@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Word positions that each mask hashes.
-MASKS = ((0, 1, 3, 4, 7, 8), (0, 2, 3, 5, 6, 8))
-#: Benchmark hashes that may be broadcast: about 60 bytes each.
+MASKS = ((0, 1, 2, 4, 5), (0, 1, 6, 8, 9), (0, 1, 4, 6, 12))
+#: Benchmark hashes that may be broadcast: about 250 bytes each, with the words around them.
 BROADCAST_HASHES = 200_000
 
 
@@ -27,40 +27,46 @@ def word_hashes(text: Column) -> Column:
     return F.transform(F.filter(words, lambda w: w != ""), lambda w: F.xxhash64(w))
 
 
-def seeds(texts: DataFrame, position: str) -> DataFrame:
-    """One row per text, position and mask, with the hash of the words under the mask; ``texts`` has an id and words."""
-    key, span = texts.columns[0], 1 + max(max(mask) for mask in MASKS)
-    room = F.size("words") - span + 1
-    shifted = F.arrays_zip(*[F.slice("words", k + 1, room).alias(f"w{k}") for k in range(span)])
-    rows = texts.where(room > 0).select(key, F.posexplode(shifted).alias(position, "near"))
-    hashes = F.array(*[F.xxhash64(*[F.col(f"near.w{k}") for k in mask]) for mask in MASKS])
-    return rows.select(key, position, F.posexplode(hashes).alias("mask", "seed"))
+def seeds(texts: DataFrame, position: str, near: str, before: int, after: int) -> DataFrame:
+    """One row per text, position and mask: the hash of the words under the mask, and the words from ``before`` words
+    ahead of the position to ``after`` words behind it, null beyond the text; ``texts`` has an id and words."""
+    key, missing = texts.columns[0], F.lit(None).cast("long")
+    padded = texts.select(key, F.size("words").alias("n"), F.concat(F.array_repeat(missing, before), "words", F.array_repeat(missing, after)).alias("words"))
+    shifted = F.arrays_zip(*[F.slice("words", k + 1, F.col("n")).alias(f"w{k}") for k in range(before + 1 + after)])
+    rows = padded.where("n > 0").select(key, F.posexplode(shifted).alias(position, near))
+    word = lambda k: F.col(f"{near}.w{before + k}")
+    hashes = [F.when(word(max(mask)).isNotNull(), F.xxhash64(F.lit(m), *map(word, mask))) for m, mask in enumerate(MASKS)]
+    return rows.select(key, position, near, F.explode(F.array(*hashes)).alias("seed")).where("seed IS NOT NULL")
 
 
-def agreeing_stretch(positions: Column, window: int, matches: int) -> Column:
-    """Whether some ``window`` consecutive positions hold at least ``matches`` of the given distinct ones."""
-    places = F.array_sort(positions)
-    return F.exists(F.transform(places, lambda _, i: F.get(places, i + matches - 1) - F.get(places, i)), lambda width: width < window)
+def agreeing_stretches(places: Column, window: int, matches: int) -> Column:
+    """Of distinct positions in order, those in any ``window`` consecutive ones that hold at least ``matches`` of them."""
+    runs = F.transform(places, lambda place, i: F.struct(place.alias("first"), F.get(places, i + matches - 1).alias("last")))
+    close = F.filter(runs, lambda run: run["last"] - run["first"] < window)
+    return F.filter(places, lambda place: F.exists(close, lambda run: place.between(run["first"], run["last"])))
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id",
           item_text: str = "text", window: int = 13, similarity: float = 0.75) -> DataFrame:
     """One row per document and benchmark item that it holds a passage of: doc_id, item_id, first_word and last_word (the
-    outermost words confirmed in the document, counted from 0) and words (how many are, in the best alignment).
+    outermost equal words of such passages in the document, counted from 0) and words (how many are equal, in the best
+    alignment).
 
     A passage counts if ``similarity`` of ``window`` consecutive words agree in place.  Null, empty and very short texts
     hold nothing.  Rows that repeat an id are reported together; an id that is missing is reported as null.
     """
+    matches = round(window * similarity)
+    before, after = max(0, window - 1 - min(map(max, MASKS))), max(window - 1, *map(max, MASKS))
     items = benchmark.select(F.col(item_id).alias("item_id"), word_hashes(F.col(item_text)).alias("words"))
-    known = seeds(items, "item_at")
+    known = seeds(items, "item_at", "item_near", before, after)
     if known.count() <= BROADCAST_HASHES:
         known = F.broadcast(known)
     given = docs.select(F.col(doc_id).alias("doc_id"), word_hashes(F.col(text)).alias("words"))
-    hits = seeds(given, "doc_at").join(known, ["mask", "seed"]).withColumn("shift", F.col("doc_at") - F.col("item_at"))
-    under = F.element_at(F.array(*[F.array(*map(F.lit, mask)) for mask in MASKS]), F.col("mask") + 1)
-    aligned = hits.groupBy("doc_id", "item_id", "shift").agg(F.collect_set(F.struct("item_at", under.alias("under"))).alias("hits"))
-    confirmed = F.array_distinct(F.flatten(F.transform("hits", lambda hit: F.transform(hit["under"], lambda k: k + hit["item_at"]))))
-    passages = aligned.select("doc_id", "item_id", "shift", confirmed.alias("confirmed")).where(agreeing_stretch(F.col("confirmed"), window, round(window * similarity)))
-    return passages.groupBy("doc_id", "item_id").agg(F.min(F.col("shift") + F.array_min("confirmed")).alias("first_word"),
-                                                     F.max(F.col("shift") + F.array_max("confirmed")).alias("last_word"),
-                                                     F.max(F.size("confirmed")).alias("words"))
+    hits = seeds(given, "doc_at", "doc_near", before, after).join(known, "seed")
+    equal = F.array_compact(F.array(*[F.when(F.col(f"doc_near.w{k}") == F.col(f"item_near.w{k}"), F.col("item_at") + (k - before)) for k in range(before + 1 + after)]))
+    compared = hits.select("doc_id", "item_id", (F.col("doc_at") - F.col("item_at")).alias("shift"), equal.alias("equal")).where(F.size("equal") >= matches)
+    passages = compared.withColumn("equal", agreeing_stretches(F.col("equal"), window, matches)).where(F.size("equal") > 0)
+    aligned = passages.groupBy("doc_id", "item_id", "shift").agg(F.array_distinct(F.flatten(F.collect_set("equal"))).alias("equal"))
+    return aligned.groupBy("doc_id", "item_id").agg(F.min(F.col("shift") + F.array_min("equal")).alias("first_word"),
+                                                    F.max(F.col("shift") + F.array_max("equal")).alias("last_word"),
+                                                    F.max(F.size("equal")).alias("words"))

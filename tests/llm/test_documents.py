@@ -89,6 +89,25 @@ def test_benchmark_passages_are_found_despite_substitutions(spark, docs, texts):
     assert [(r.doc_id, r.item_id) for r in decontamination.leaks(docs, benchmark).collect()] == [(21, 1)]
 
 
+def test_every_passage_with_ten_of_thirteen_words_is_found(spark):
+    # Copies of one invented item with each choice of three words replaced, and texts that share single words with it.
+    rng = random.Random(8)
+    item = [f"w{k}" for k in range(13)]
+    texts = [[f"other{k}" if k in gone else word for k, word in enumerate(item)] for gone in combinations(range(13), 3)]
+    texts += [["x"] * rng.randrange(3) + [word if rng.random() < 0.75 else "y" for word in item * 2] for _ in range(200)]
+    expected = {}
+    for i, words in enumerate(texts):
+        for shift in range(-12, len(words)):
+            equal = [k for k in range(13) if 0 <= k + shift < len(words) and words[k + shift] == item[k]]
+            if len(equal) >= 10:
+                first, last, most = expected.get(i, (99, 0, 0))
+                expected[i] = min(first, shift + equal[0]), max(last, shift + equal[-1]), max(most, len(equal))
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id int, text string")
+    found = decontamination.leaks(docs, spark.createDataFrame([(1, " ".join(item))], "item_id int, text string")).collect()
+    assert 286 < len(expected) < len(texts)
+    assert {r.doc_id: (r.first_word, r.last_word, r.words) for r in found} == expected
+
+
 def test_decontamination_is_built_in_functions_only(docs):
     plan = decontamination.leaks(docs, docs.selectExpr("doc_id AS item_id", "text"))._jdf.queryExecution().toString()
     assert not any(name in plan for name in ("Python", "Arrow", "Pandas"))
