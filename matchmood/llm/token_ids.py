@@ -1,7 +1,8 @@
 """Token ids of whole texts by a byte-level BPE tokenizer file, much faster than one call a text.
 
 Byte-level BPE never merges across a change from other characters to a space, so a text may be cut there and its
-parts encoded apart.  Most parts are words seen before; their ids are remembered while there is room.
+parts encoded apart.  Most parts are words seen before; their ids are remembered while there is room.  Texts that hold
+one of the tokenizer's added tokens, such as an end-of-text mark, are left to the tokenizer itself.
 """
 
 from __future__ import annotations
@@ -34,7 +35,8 @@ class TokenIds(dict):
         own, others = [c for c in signs if ord(c) < 256], [c for c in signs if ord(c) >= 256]
         self.signs = {ord(c): c for c in own} | dict(zip([b for b in range(256) if chr(b) not in own], others))
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile("|".join(map(re.escape, added)) or r"(?!)")
         self.model = self.tokenizer.model
         self.pieces: dict[str, bytes] = {}
 
@@ -66,6 +68,8 @@ class TokenIds(dict):
         """The ids of a whole text; none for an empty one."""
         if not text:
             return b""
+        if self.added.search(text):
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         first, *rest = text.split(" ") if not DOUBLE.search(text) else SAFE_CUT.split(text)
         return self.encode(first) + b"".join(map(self.__getitem__, rest))
 

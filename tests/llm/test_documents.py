@@ -7,6 +7,8 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from tokenizers import Tokenizer
+
 from matchmood.llm import decontamination, html_extraction, language_model, minhash_dedup, packing, substring_dedup, token_files, toxicity
 from matchmood.llm.token_ids import token_ids
 
@@ -150,7 +152,7 @@ def test_marginals_match_enumeration():
 
 def test_token_files_give_back_every_id(docs, texts, scratch):
     shards = token_files.write_token_files(docs, f"{scratch}/tokens", TOKENIZER, end_id=0, files=3)
-    start, whole = 0, token_ids(TOKENIZER).tokenizer
+    start, whole = 0, Tokenizer.from_file(TOKENIZER)
     for row, (i, text) in zip(token_files.read_token_files(shards).orderBy("start").collect(), texts, strict=True):
         ids = np.frombuffer(row.ids, "<u4").tolist()
         assert (row.doc_id, row.start, ids) == (i, start, whole.encode(text or "", add_special_tokens=False).ids + [0])
@@ -159,8 +161,7 @@ def test_token_files_give_back_every_id(docs, texts, scratch):
 
 @pytest.mark.parametrize("text", ["a  b", "a\n b", " a ", "x <|endoftext|> y", "don't 12 34abc", "\x1f a\x85 b", "日本 語  \r\n x", "a　 b", "é 'S's"])
 def test_cut_texts_are_encoded_like_whole_ones(text):
-    encoder = token_ids(TOKENIZER)
-    assert np.frombuffer(encoder.of(text), "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(token_ids(TOKENIZER).of(text), "<u4").tolist() == Tokenizer.from_file(TOKENIZER).encode(text, add_special_tokens=False).ids
 
 
 def test_packed_pieces_hold_every_id_once(docs, texts):
