@@ -14,8 +14,6 @@ from matchmood.llm.components import saved
 from matchmood.llm.queries import tokenizer_file
 from matchmood.sources.tables import read_table
 
-#: Documents that score at least this are dropped.
-TOXIC = 0.5
 #: Words of a passage that is removed when an earlier document holds it.
 PASSAGE_WORDS = 50
 
@@ -24,7 +22,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that a tagger fitted on the labelled ones finds toxic."""
     field = toxicity.fit(docs, read_table(spark, sf_dir, "labels"))
     scored = toxicity.score(docs, field, "text", F.struct("*").alias("row"))
-    return scored.where(F.col("toxicity") < TOXIC).select("row.*")
+    return scored.where(F.col("toxicity") < toxicity.TOXIC).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -64,7 +64,7 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
     field = toxicity.fit(docs, read_table(spark, tables_dir, "labels").where(~held_out))
     scored = toxicity.score(docs, field, "text", F.col("doc_id"), held_out.alias("held_out"))
-    return scored.select("doc_id", "held_out", F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.3).cast("int").alias("predicted"), "toxic_spans")
+    return scored.select("doc_id", "held_out", F.col("toxicity").alias("score"), (F.col("toxicity") >= toxicity.TOXIC).cast("int").alias("predicted"), "toxic_spans")
 
 
 def corpus_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,6 +21,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Documents that score at least this count as toxic.
+TOXIC = 0.3
 #: Labelled documents that the field is fitted on, at most; chosen by a hash of their id.
 FIT_DOCUMENTS = 2500
 #: Spelling features share this many weights.

@@ -9,6 +9,7 @@ import pytest
 
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from matchmood.llm import decontamination, html_extraction, language_model, minhash_dedup, packing, substring_dedup, token_files, toxicity
 from matchmood.llm.token_ids import token_ids
 
@@ -138,6 +139,13 @@ def test_toxic_words_are_learned_and_located(spark):
     assert dict(rows)[200][span.start : span.end].startswith("Skraz")
 
 
+def test_pipeline_drops_what_counts_as_toxic(spark, docs, scratch, monkeypatch):
+    monkeypatch.setattr(toxicity, "fit", lambda docs, labels: None)
+    monkeypatch.setattr(toxicity, "score", lambda docs, field, text, row: docs.select(row, (docs["doc_id"] / 100).alias("toxicity")))
+    spark.createDataFrame([(3, 1)], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    assert {r.doc_id for r in corpus_pipeline.drop_toxic(spark, docs, scratch).collect()} == set(range(0, 30, 3))
+
+
 def test_marginals_match_enumeration():
     rng = np.random.default_rng(0)
     scores, steps = rng.normal(size=7), rng.normal(size=(2, 2))
