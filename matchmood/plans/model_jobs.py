@@ -20,7 +20,7 @@ from matchmood.sources.text_lines import rejected_vector_lines as rejected_vecto
 def write_model(spark: SparkSession, model: DataFrame, name: str) -> DataFrame:
     """Write a model table to the shared folder and read it back (cuts lineage)."""
     path = scratch_path(spark, name)
-    model.coalesce(1).write.mode("overwrite").parquet(path)
+    model.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -31,12 +31,12 @@ def training_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def train_char_bayes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Character-hashed three-class Naive Bayes model, written as a model table."""
-    return write_model(spark, JobContext(spark, tables_dir).char_model.to_table(spark), "char-model")
+    return write_model(spark, JobContext(spark, tables_dir).char_model.to_table(spark).coalesce(1), "char-model")
 
 
 def train_word_bayes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word-hashed three-class Naive Bayes model, written as a model table."""
-    return write_model(spark, JobContext(spark, tables_dir).word_model.to_table(spark), "word-model")
+    return write_model(spark, JobContext(spark, tables_dir).word_model.to_table(spark).coalesce(1), "word-model")
 
 
 def bayes_predict(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from matchmood.operators.bayes import fit, train_vector_model, word_counts
+from matchmood.plans import model_jobs
 
 
 def test_vector_model_keeps_labels_and_matches_formula(spark):
@@ -78,3 +79,7 @@ def test_word_buckets_follow_murmur3(spark):
             b = murmur3_32(w.encode("utf-8")) % 900
             expected[b] = expected.get(b, 0) + 1
     assert got == {(b, float(n)) for b, n in expected.items()}
+
+
+def test_models_are_written_by_as_many_tasks_as_made_them(spark):
+    assert len(model_jobs.write_model(spark, spark.range(100).repartition(4), "spread-model").inputFiles()) == 4
