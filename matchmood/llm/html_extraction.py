@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Elements whose content isn't text.
-HIDDEN = "script style noscript template svg math iframe object head title"
+HIDDEN = "script style noscript template svg math iframe object title"
 #: Elements that start a new block of text.
 BLOCKS = frozenset("""html body address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure footer form
     h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol option p pre section select summary table tbody td tfoot th thead tr ul button
@@ -58,6 +58,7 @@ class Node:
 def parse(html: str) -> Node:
     """The tree of blocks of a page, however its elements are closed."""
     stack = [Node("", "", False, False)]
+    opened: Counter = Counter()
     text: list[str] = []
 
     def end_block() -> None:
@@ -79,22 +80,27 @@ def parse(html: str) -> Node:
             continue
         end_block()
         if m[2]:
-            if any(node.tag == tag for node in stack):
-                while stack.pop().tag != tag:
-                    pass
+            while opened[tag]:
+                opened[closed := stack.pop().tag] -= 1
+                if closed == tag:
+                    break
             continue
         if stack[-1].tag == "p" or stack[-1].tag in CLOSED_BY and tag in CLOSED_BY[stack[-1].tag]:
-            stack.pop()
+            opened[stack.pop().tag] -= 1
         names = " ".join(filter(None, (g for found in NAMES.findall(m[4]) for g in found))) if m[4] else ""
         above = stack[-1]
         main = above.main or tag in ("article", "main")
         aside = above.aside or tag in ASIDE or tag == "header" and not main or bool(m[4] and (
             HIDDEN_MARK.search(m[4]) or names and ASIDE_NAMES.intersection(re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", names).lower()))))
         node = Node(tag, f"{above.path}/{tag}{'.' + names if names else ''}", aside and tag not in ("html", "body"), main)
-        if tag == "hr" or len(stack) > DEEPEST:
+        if tag == "hr":
             continue
-        above.items.append(node)
+        if len(stack) > DEEPEST:
+            node.items = above.items
+        else:
+            above.items.append(node)
         stack.append(node)
+        opened[tag] += 1
     text.append(html[at:])
     end_block()
     return stack[0]

@@ -18,6 +18,12 @@ def test_main_text_of_marked_articles_and_of_templates(spark):
     assert got == {1: "Title one two&three four five", 2: "", 3: "<", 4: ""} | {k: f"story {k} of the day more {k * k}" for k in range(10, 20)}
 
 
+@pytest.mark.parametrize("html", ["<html><head><title>x</title><meta charset=utf-8><body><article>one<p>two</article>",
+                                  "<article>one" + "<div>" * 90 + "</div>" * 90 + "<p>two</p></article>"])
+def test_open_heads_and_deep_parts_lose_no_text(html):
+    assert html_extraction.main_text(html_extraction.parse(html), set()) == "one two"
+
+
 def test_tree_matching_skips_what_only_one_page_has():
     a, b = (html_extraction.parse(x) for x in ("<div><ul><li>x</ul><p>t</p></div><hr><p>z</p>", "<div><p>t</p></div><table></table><p>z</p>"))
     size, pairs = html_extraction.align(a, b)
