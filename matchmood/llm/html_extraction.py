@@ -2,9 +2,9 @@
 
 Pages of one host mostly come from one template.  Each page's tree is aligned with one reference page of its host by
 simple tree matching, which finds the largest common tree that keeps order and ancestry.  A place of the tree whose text
-is the same on nearly all pages belongs to the template; places whose text varies are slots for content.  What a
-page marks as its article is taken as such; elsewhere, slots count and template text doesn't.  Menus, adverts, forms,
-comments and the like vary from page to page too, so they are known by their elements and class names.
+is the same on nearly all pages belongs to the template; places whose text varies are slots for content.  If a page
+marks its article, only the slots in it count.  Menus, adverts, forms, comments and the like vary from page to page too,
+so they are known by their elements and class names.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from html import unescape
+from math import inf
 
 import pyarrow as pa
 import xxhash
@@ -40,7 +41,7 @@ NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|(\
 HIDDEN_MARK = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)", re.I)
 #: Deeper elements count as part of the element at this depth.
 DEEPEST = 60
-#: A host's template is judged on at least so many pages, and on so large a share of them with equal text.
+#: A place is judged on at least so many pages that have it; a text on so large a share of them belongs to the template.
 LEAST_PAGES, CONSTANT = 5, 0.9
 #: Reference pages that may be broadcast, in bytes of html; beyond it they are joined by a shuffle.
 BROADCAST_BYTES = 64_000_000
@@ -49,15 +50,15 @@ BROADCAST_BYTES = 64_000_000
 class Node:
     """A block of a page: its element, where it is, and its text blocks and children in order."""
 
-    __slots__ = ("tag", "path", "aside", "main", "items")
+    __slots__ = ("tag", "path", "aside", "named", "main", "items")
 
-    def __init__(self, tag: str, path: str, aside: bool, main: bool):
-        self.tag, self.path, self.aside, self.main, self.items = tag, path, aside, main, []
+    def __init__(self, tag: str, path: str, aside: bool, named: bool, main: bool):
+        self.tag, self.path, self.aside, self.named, self.main, self.items = tag, path, aside, named, main, []
 
 
 def parse(html: str) -> Node:
     """The tree of blocks of a page, however its elements are closed."""
-    stack = [Node("", "", False, False)]
+    stack = [Node("", "", False, False, False)]
     opened: Counter = Counter()
     text: list[str] = []
 
@@ -90,12 +91,15 @@ def parse(html: str) -> Node:
         names = " ".join(filter(None, (g for found in NAMES.findall(m[4]) for g in found))) if m[4] else ""
         above = stack[-1]
         main = above.main or tag in ("article", "main")
-        aside = above.aside or tag in ASIDE or tag == "header" and not main or bool(m[4] and (
-            HIDDEN_MARK.search(m[4]) or names and ASIDE_NAMES.intersection(re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", names).lower()))))
-        node = Node(tag, f"{above.path}/{tag}{'.' + names if names else ''}", aside and tag not in ("html", "body"), main)
+        aside = above.aside or tag in ASIDE or tag == "header" and not main or bool(m[4] and HIDDEN_MARK.search(m[4]))
+        named = bool(names and ASIDE_NAMES.intersection(re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", names).lower())))
+        shown = tag not in ("html", "body")
+        deep = len(stack) > DEEPEST
+        path = above.path if deep else f"{above.path}/{tag}{'.' + re.sub('[0-9]+', '0', names) if names else ''}"
+        node = Node(tag, path, aside and shown, named and shown, main)
         if tag == "hr":
             continue
-        if len(stack) > DEEPEST:
+        if deep:
             node.items = above.items
         else:
             above.items.append(node)
@@ -106,19 +110,33 @@ def parse(html: str) -> Node:
     return stack[0]
 
 
-def blocks(node: Node) -> Iterator[tuple[Node, str]]:
-    """The text blocks of a tree in page order, each with the node that holds it."""
+def blocks(node: Node, template: set[str], least: float) -> list[tuple[Node, str]]:
+    """The text blocks of a tree that aren't in the template, in page order, each with the node that holds it.
+
+    Elements named like something other than main text only count if they hold more than ``least`` characters.
+    """
+    found = []
+    fixed = node.aside or bool(template) and place(node) in template
     for item in node.items:
         if isinstance(item, str):
-            yield node, item
+            if not fixed:
+                found.append((node, item))
         else:
-            yield from blocks(item)
+            inner = blocks(item, template, least)
+            if not item.named or sum(len(text) for _, text in inner) > least:
+                found += inner
+    return found
 
 
 def own_text(node: Node) -> str:
     return " ".join(x for x in node.items if isinstance(x, str))
 
 
+def place(node: Node) -> str:
+    """A node's path and the checksum of its own text."""
+    return f"{node.path} {xxhash.xxh64_hexdigest(own_text(node))}"
+
+
 def leaf(node: Node) -> bool:
     return all(isinstance(item, str) for item in node.items)
 
@@ -148,10 +166,14 @@ def align(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
 
 
 def main_text(page: Node, template: set[str]) -> str:
-    """A page's article, or else what varies on its host; blocks are joined by one space."""
-    found = [(node, text) for node, text in blocks(page) if not node.aside]
-    article = [text for node, text in found if node.main]
-    return " ".join(article or [text for node, text in found if f"{node.path} {xxhash.xxh64_hexdigest(own_text(node))}" not in template])
+    """What varies on a page's host, in its article if it marks one; blocks are joined by one space.
+
+    An article of which nothing varies is a text that the host repeats, and stays whole.
+    """
+    article = [(node, text) for node, text in blocks(page, set(), inf) if node.main]
+    if article:
+        return " ".join([text for node, text in article if place(node) not in template] or [text for _, text in article])
+    return " ".join(text for _, text in blocks(page, template, inf))
 
 
 @lru_cache(maxsize=1000)
@@ -176,19 +198,24 @@ def extract(pages: DataFrame, page_id: str = "page_id", url: str = "url", html:
         for batch in batches:
             counts: Counter = Counter()
             for host, page, reference in zip(*(batch[c].to_pylist() for c in ("host", "html", "reference"))):
+                if page == reference:
+                    continue  # copies of one page don't tell its template from its content
+                seen = set()
                 for own, other in align(parse(page), parse_reference(reference))[1]:
-                    if not own.aside and not own.main and (text := own_text(own)):
-                        counts[host, own.path, xxhash.xxh64_hexdigest(text) if text == own_text(other) else None] += 1
+                    if not own.aside and (text := own_text(own)):
+                        seen.add((host, own.path, None))
+                        if text == own_text(other):
+                            seen.add((host, own.path, xxhash.xxh64_hexdigest(text)))
+                counts.update(seen)
             rows = [{"host": host, "path": path, "constant": digest, "n": n} for (host, path, digest), n in counts.items()]
             yield pa.RecordBatch.from_pylist(rows, pa.schema({"host": pa.string(), "path": pa.string(), "constant": pa.string(), "n": pa.int64()}))
 
     aligned = filled.join(sized(chosen), "host").mapInArrow(compare, "host string, path string, constant string, n long")
     texts = aligned.groupBy("host", "path", "constant").agg(F.sum("n").alias("n"))
-    places = texts.groupBy("host", "path").agg(F.sum("n").alias("pages"), F.sum(F.when(F.col("constant").isNotNull(), F.col("n"))).alias("equal"),
-                                               F.collect_set("constant").alias("constants"))
-    constant = places.where((F.col("pages") >= LEAST_PAGES) & (F.col("equal") >= CONSTANT * F.col("pages")))
-    templates = constant.select("host", "path", F.explode("constants").alias("constant")).groupBy("host").agg(
-        F.collect_list(F.concat_ws(" ", "path", "constant")).alias("template"))
+    places = texts.groupBy("host", "path").agg(F.sum(F.when(F.col("constant").isNull(), F.col("n"))).alias("pages"),
+                                               F.collect_list(F.when(F.col("constant").isNotNull(), F.struct("constant", "n"))).alias("equal"))
+    constant = places.where(F.col("pages") >= LEAST_PAGES).select("host", "path", "pages", F.inline("equal")).where(F.col("n") >= CONSTANT * F.col("pages"))
+    templates = constant.groupBy("host").agg(F.collect_list(F.concat_ws(" ", "path", "constant")).alias("template"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

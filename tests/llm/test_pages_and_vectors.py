@@ -18,6 +18,13 @@ def test_main_text_of_marked_articles_and_of_templates(spark):
     assert got == {1: "Title one two&three four five", 2: "", 3: "<", 4: ""} | {k: f"story {k} of the day more {k * k}" for k in range(10, 20)}
 
 
+def test_constant_text_in_articles_belongs_to_the_template(spark):
+    page = "<article id=post-{}><p>Read our terms</p><p>story {} of the day</p><p>more {}</p></article>"
+    rows = [(k, f"http://c.example/{k}", page.format(k, k, k * k)) for k in range(10, 20)] + [(k, "http://d.example/", page.format(1, 1, 1)) for k in range(20, 30)]
+    got = {r.page_id: r.text for r in html_extraction.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {k: f"story {k} of the day more {k * k}" for k in range(10, 20)} | dict.fromkeys(range(20, 30), "Read our terms story 1 of the day more 1")
+
+
 @pytest.mark.parametrize("html", ["<html><head><title>x</title><meta charset=utf-8><body><article>one<p>two</article>",
                                   "<article>one" + "<div>" * 90 + "</div>" * 90 + "<p>two</p></article>"])
 def test_open_heads_and_deep_parts_lose_no_text(html):
