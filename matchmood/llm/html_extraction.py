@@ -4,7 +4,7 @@ Pages of one host mostly come from one template.  Each page's tree is aligned wi
 simple tree matching, which finds the largest common tree that keeps order and ancestry.  A place of the tree whose text
 is the same on nearly all pages belongs to the template; places whose text varies are slots for content.  If a page
 marks its article, only the slots in it count.  Menus, adverts, forms, comments and the like vary from page to page too,
-so they are known by their elements and class names.
+so they are known by their elements and class names; such a name says nothing about an element that wraps the article.
 """
 
 from __future__ import annotations
@@ -60,6 +60,7 @@ def parse(html: str) -> Node:
     """The tree of blocks of a page, however its elements are closed."""
     stack = [Node("", "", False, False, False)]
     opened: Counter = Counter()
+    article = False
     text: list[str] = []
 
     def end_block() -> None:
@@ -105,6 +106,10 @@ def parse(html: str) -> Node:
             above.items.append(node)
         stack.append(node)
         opened[tag] += 1
+        if not aside and (tag == "main" or tag == "article" and not article):
+            article = True  # later ones may be comments or teasers, which names tell apart
+            for wrapper in stack:
+                wrapper.named = False
     text.append(html[at:])
     end_block()
     return stack[0]
@@ -173,7 +178,8 @@ def main_text(page: Node, template: set[str]) -> str:
     article = [(node, text) for node, text in blocks(page, set(), inf) if node.main]
     if article:
         return " ".join([text for node, text in article if place(node) not in template] or [text for _, text in article])
-    return " ".join(text for _, text in blocks(page, template, inf))
+    half = sum(len(text) for _, text in blocks(page, template, -1)) / 2
+    return " ".join(text for _, text in blocks(page, template, half))
 
 
 @lru_cache(maxsize=1000)

@@ -25,6 +25,14 @@ def test_constant_text_in_articles_belongs_to_the_template(spark):
     assert got == {k: f"story {k} of the day more {k * k}" for k in range(10, 20)} | dict.fromkeys(range(20, 30), "Read our terms story 1 of the day more 1")
 
 
+@pytest.mark.parametrize("html", [
+    "<div class='layout has-sidebar'><div class=sidebar>links</div><article>the story</article></div>",
+    "<div class=no-sidebar><main>the story</main></div>", "<article class='post comments-open'>the story</article><div class=comments><article>nice!</article></div>",
+    "<div class=comments-open><p>the story</p><div class=share>send</div></div>"])
+def test_names_of_wrappers_exclude_nothing(html):
+    assert html_extraction.main_text(html_extraction.parse(html), set()) == "the story"
+
+
 @pytest.mark.parametrize("html", ["<html><head><title>x</title><meta charset=utf-8><body><article>one<p>two</article>",
                                   "<article>one" + "<div>" * 90 + "</div>" * 90 + "<p>two</p></article>"])
 def test_open_heads_and_deep_parts_lose_no_text(html):
