@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from matchmood.llm import decontamination, embedding_dedup, html_extraction, language_model, minhash_dedup, packing, substring_dedup, token_files, toxicity, warc
+from matchmood.llm import decontamination, embedding_dedup, html_extraction, language_model, minhash_dedup, mixing, packing, phrases, substring_dedup, token_files, toxicity, warc
 from matchmood.session import scratch_path
 from matchmood.sources.tables import read_table
 
@@ -78,3 +78,17 @@ def corpus_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of all web pages."""
     return html_extraction.extract(read_table(spark, tables_dir, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 closest phrases of two to four words in each language, with their counts."""
+    found = phrases.collocations(read_table(spark, tables_dir, "documents"), least=30, top=2000, covered=80)
+    return found.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+
+
+def weighted_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mix all sources with weights 1, 2, 3, 1, 2, 3 and so on by name, as many words as there are; no text more than three times."""
+    docs = read_table(spark, tables_dir, "documents")
+    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source")))  # over one row a source
+    weights = docs.select("source").distinct().withColumn("weight", (place - 1) % 3 + 1)
+    return mixing.mix(docs, weights).select("doc_id", "size", "source_size", "target", "taken")
