@@ -31,7 +31,7 @@ from matchmood.llm.words import mix
 from matchmood.operators.rankings import top_k_per_group
 
 #: Bytes of text in a chunk, and bytes of text for which there is one shard.
-CHUNK_BYTES, SHARD_BYTES = 24_000_000, 32_000_000
+CHUNK_BYTES, SHARD_BYTES = 8_000_000, 24_000_000
 #: Lower-cases A-Z and makes one of all signs that end a piece of text.
 SIGNS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz.........")
 #: Stands for texts without a language.
