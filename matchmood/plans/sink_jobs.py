@@ -43,7 +43,7 @@ def backfill(spark: SparkSession, tables_dir: str, out_path: str, start: datetim
     Returns the stored documents of the range.
     """
     records = JobContext(spark, tables_dir).records()
-    docs.backfill_documents(spark, records, out_path, start, end, scratch_path(spark, "backfill-keep"))
+    docs.backfill_documents(spark, records, out_path, start, end)
     return docs.read_documents_in_range(spark, out_path, start, end)
 
 

@@ -1,20 +1,11 @@
-"""Index-ready JSON documents, written as one folder per match.
-
-A document is the 18-field record as a JSON object; its id is ``TweetID``.
-Files are JSON lines partitioned by ``match`` (folders ``match=<team1>vs<team2>``)
-plus one more partition column that makes every write replaceable:
-
-* streaming exports add ``batch``, the micro-batch id, and overwrite that
-  batch's partitions, so a retried batch rewrites instead of appending;
-* backfills add ``hour`` (created_at truncated to the hour) and overwrite the
-  hours they replay, so rerunning a range leaves one copy.
-
-Delete notices are written as tombstones (``_deletes/batch=<id>``) and applied
-when the index is read, so a delete removes the id whether it arrives before
-or after the post.  Reading the index keeps one document per
-``(match, TweetID)``: the copy from the latest batch, as an index that upserts
-by document id would.  Every write is a dynamic partition overwrite, which
-touches only the partitions present in the data.
+"""Index-ready JSON documents in one folder per match, named ``<team1>vs<team2>``.
+
+A document is the 18-field record as a JSON object; its id is ``TweetID``.  Files are JSON lines, below the match by the hour in
+which the post was created, and hold one document per post: what is delivered again replaces its document, what is deleted goes.
+So a folder can be loaded into a search index as it stands.
+
+Streams keep a small table beside the folders, with the arrival time of each post's copy and the folders it is in.  It decides
+whether a copy is newer than the one written, also if copies come in another order, and finds the documents of deleted posts.
 """
 
 from __future__ import annotations
@@ -23,19 +14,16 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType, TimestampType
 
 from matchmood.functions.profile import ISO_MILLIS_OFFSET, finite_or_null
-from matchmood.schemas import RECORD_COLUMNS, RECORD_FIELDS
-
-RECORD_SCHEMA = StructType([StructField(name, dtype) for name, dtype in RECORD_FIELDS])
-BATCH_SCHEMA = StructType(RECORD_SCHEMA.fields + [StructField("match", StringType()),
-                                                  StructField("batch", LongType())])
-HOUR_SCHEMA = StructType(RECORD_SCHEMA.fields + [StructField("match", StringType()),
-                                                 StructField("hour", TimestampType())])
-TOMBSTONE_SCHEMA = StructType([StructField("id", LongType()), StructField("batch", LongType())])
+from matchmood.schemas import RECORD_COLUMNS
+from matchmood.sinks.folders import MatchFolders
+from matchmood.sinks.keyed_table import KeyedTable, hour_slice
+
 JSON_OPTIONS = {"ignoreNullFields": "false"}
-TOMBSTONES = "_deletes"
+ARRIVALS = StructType([StructField("id", LongType()), StructField("received_at", TimestampType()), StructField("record_id", LongType()),
+                       StructField("slice", StringType()), StructField("matches", ArrayType(StringType()))])
 
 
 def json_ready(records: DataFrame) -> DataFrame:
@@ -54,43 +42,44 @@ def index_documents(records: DataFrame) -> DataFrame:
     return json_ready(records).select("match", "TweetID", document_body().alias("doc"))
 
 
-def _overwrite_json(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .option("ignoreNullFields", "false").partitionBy(*partition_cols).json(path))
+def document_id(value: Column) -> Column:
+    return F.get_json_object(value, "$.TweetID").cast("bigint")
 
 
-def write_batch_documents(records: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch of records; a retry of the batch replaces its files."""
-    docs = json_ready(records).select(*RECORD_COLUMNS, "match", F.lit(batch_id).cast("bigint").alias("batch"))
-    _overwrite_json(docs, path, ["match", "batch"])
-
-
-def write_batch_deletes(deleted_ids: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch of delete notices (column ``id``) as tombstones."""
-    tomb = deleted_ids.select(F.col("id").cast("bigint"), F.lit(batch_id).cast("bigint").alias("batch"))
-    tomb.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("batch").parquet(f"{path.rstrip('/')}/{TOMBSTONES}")
+def hourly_lines(records: DataFrame) -> DataFrame:
+    """match, hour and value (the document) of enriched records with their created_at."""
+    return json_ready(records).select("match", hour_slice(F.col("created_at")).alias("hour"), document_body().alias("value"))
 
 
 def read_index(spark: SparkSession, path: str) -> DataFrame:
-    """Current index view: (match, TweetID, doc), the latest copy of each live id."""
-    raw = spark.read.schema(BATCH_SCHEMA).json(path)
-    latest = F.max_by(F.struct(*RECORD_COLUMNS), F.col("batch"))
-    current = raw.groupBy("match", "TweetID").agg(latest.alias("r"))
-    if _exists(spark, f"{path.rstrip('/')}/{TOMBSTONES}"):
-        tomb = spark.read.schema(TOMBSTONE_SCHEMA).parquet(f"{path.rstrip('/')}/{TOMBSTONES}")
-        current = current.join(tomb.select(F.col("id").alias("TweetID")), "TweetID", "left_anti")
-    return current.select("match", "TweetID", F.to_json(F.col("r"), JSON_OPTIONS).alias("doc"))
-
+    """All documents: match, TweetID and doc."""
+    return MatchFolders(spark, path).read().select("match", document_id(F.col("value")).alias("TweetID"), F.col("value").alias("doc"))
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
+def update_index(spark: SparkSession, path: str, records: DataFrame, arrivals: DataFrame, deleted: DataFrame, batch: str) -> None:
+    """Bring the index up to date with one batch of posts and delete notices.
 
-def _hour_floor(ts: datetime) -> datetime:
-    return ts.replace(minute=0, second=0, microsecond=0)
+    ``arrivals`` has the latest copy of each post in the batch, matching or not: id, received_at, record_id (decides between
+    equal times; null for none) and created_at.  ``records`` are the enriched records of those copies that match.  ``deleted`` has
+    ids; they stay deleted, also if their post comes later.  Merging a batch again changes nothing.
+    """
+    index, table = MatchFolders(spark, path), KeyedTable(spark, f"{path.rstrip('/')}/_arrivals", ARRIVALS, ["received_at", "record_id"])
+    index.finish()
+    matches = records.groupBy(F.col("TweetID").alias("id")).agg(F.sort_array(F.collect_set("match")).alias("matches"))
+    rows = arrivals.withColumn("slice", hour_slice(F.col("created_at"))).join(matches, "id", "left")
+    base = table.before(batch)
+    version = table.merge(rows, deleted, batch)
+
+    come = spark.read.schema(ARRIVALS).parquet(f"{table.path}/incoming/version={version.number}")
+    now = table.read(version).select("id", "received_at", "record_id")
+    same = (come["id"] == now["id"]) & (come["received_at"] == now["received_at"]) & come["record_id"].eqNullSafe(now["record_id"])
+    newest = come.join(now, same, "left_semi")
+    changed = newest.select("id").union(deleted.select(F.col("id").cast("bigint"))).distinct()
+    places = table.read(base).join(changed, "id", "left_semi").unionByName(newest)
+    touched = {(r.match, r.slice) for r in places.select(F.explode("matches").alias("match"), "slice").distinct().collect()}
+    kept = index.read(touched).withColumn("id", document_id(F.col("value"))).join(changed, "id", "left_anti")
+    fresh = records.join(newest.select(F.col("id").alias("TweetID")), "TweetID", "left_semi")
+    index.replace(kept.select("match", "hour", "value").unionByName(hourly_lines(fresh)), touched)
 
 
 def _bounds(start: datetime, end: datetime) -> tuple[datetime, datetime]:
@@ -108,45 +97,41 @@ def _bounds(start: datetime, end: datetime) -> tuple[datetime, datetime]:
     return start, end
 
 
+def _in_range(created: Column, start: datetime, end: datetime) -> Column:
+    return (created >= F.lit(start)) & (created < F.lit(end))
+
+
 def _stored_created_at() -> Column:
-    return F.to_timestamp(F.col("StatusCreatedAt"), ISO_MILLIS_OFFSET)
+    return F.to_timestamp(F.get_json_object("value", "$.StatusCreatedAt"), ISO_MILLIS_OFFSET)
+
+
+def _folders_in_range(spark: SparkSession, index: MatchFolders, start: datetime, end: datetime) -> set[tuple[str, str]]:
+    """Folders whose hour overlaps the range."""
+    there = index.folders()
+    first, last = spark.range(1).select(*[hour_slice(F.lit(t)) for t in (start, end - timedelta(microseconds=1))]).first()
+    return {(match, hour) for match, hour in there if first <= hour <= last}
 
 
-def backfill_documents(spark: SparkSession, records: DataFrame, path: str,
-                       start: datetime, end: datetime, scratch: str) -> None:
+def backfill_documents(spark: SparkSession, records: DataFrame, path: str, start: datetime, end: datetime) -> None:
     """Replace the documents of ``[start, end)`` under ``path``.
 
-    ``records`` carry the enriched fields, ``match`` and ``created_at``.  Hours
-    fully inside the range are overwritten.  In the (at most two) hours cut by
-    a range bound, documents outside the range are kept: they are staged under
-    ``scratch`` (a fresh folder) and rewritten with the new documents.
+    ``records`` carry the enriched fields, ``match`` and ``created_at``.  Documents of that range that aren't among them go,
+    documents outside the range stay.
     """
     start, end = _bounds(start, end)
-    in_range = (F.col("created_at") >= F.lit(start)) & (F.col("created_at") < F.lit(end))
-    hour = F.date_trunc("hour", F.col("created_at"))
-    fresh = json_ready(records.where(in_range)).select(*RECORD_COLUMNS, "match", hour.alias("hour"))
-    edges = {_hour_floor(start), _hour_floor(end - timedelta(microseconds=1))}
-    edges = sorted(h for h in edges if h < start or h + timedelta(hours=1) > end)
-    out = fresh
-    if edges and _exists(spark, path):
-        existing = spark.read.schema(HOUR_SCHEMA).json(path)
-        created = _stored_created_at()
-        outside = (created < F.lit(start)) | (created >= F.lit(end))
-        old = existing.where(F.col("hour").isin(*edges) & outside)
-        # Stage before overwriting the partitions being read.
-        old.write.mode("overwrite").option("ignoreNullFields", "false").json(scratch)
-        out = fresh.unionByName(spark.read.schema(HOUR_SCHEMA).json(scratch).select(*fresh.columns))
-    _overwrite_json(out, path, ["match", "hour"])
+    index = MatchFolders(spark, path)
+    fresh = hourly_lines(records.where(_in_range(F.col("created_at"), start, end)))
+    touched = _folders_in_range(spark, index, start, end) | {tuple(r) for r in fresh.select("match", "hour").distinct().collect()}
+    kept = index.read(touched).where(~_in_range(_stored_created_at(), start, end))
+    index.replace(kept.unionByName(fresh), touched)
 
 
 def read_documents_in_range(spark: SparkSession, path: str, start: datetime, end: datetime) -> DataFrame:
     """(match, TweetID, doc) of stored documents created in ``[start, end)``."""
     start, end = _bounds(start, end)
-    raw = spark.read.schema(HOUR_SCHEMA).json(path)
-    hours = (F.col("hour") >= F.lit(_hour_floor(start))) & (F.col("hour") < F.lit(end))
-    created = _stored_created_at()
-    picked = raw.where(hours & (created >= F.lit(start)) & (created < F.lit(end)))
-    return picked.select("match", "TweetID", document_body().alias("doc"))
+    index = MatchFolders(spark, path)
+    rows = index.read(_folders_in_range(spark, index, start, end)).where(_in_range(_stored_created_at(), start, end))
+    return rows.select("match", document_id(F.col("value")).alias("TweetID"), F.col("value").alias("doc"))
 
 
 def write_partitioned_table(records: DataFrame, path: str) -> None:

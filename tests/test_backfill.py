@@ -10,8 +10,7 @@ from matchmood.sinks import documents as docs
 
 
 def stored(spark, path):
-    raw = spark.read.schema(docs.HOUR_SCHEMA).json(path)
-    return sorted((r.match, r.TweetID) for r in raw.select("match", "TweetID").collect())
+    return sorted((r.match, r.TweetID) for r in docs.read_index(spark, path).collect())
 
 
 def test_backfill_reruns_leave_one_copy_and_keep_other_ranges(spark, data_root, scratch):
@@ -23,11 +22,11 @@ def test_backfill_reruns_leave_one_copy_and_keep_other_ranges(spark, data_root,
     cut = times[len(times) // 2].replace(microsecond=(times[len(times) // 2].microsecond // 1000) * 1000)
     start, end = sink_jobs.match_day(ctx.refs.matches)
     out = f"{scratch}/index"
-    docs.backfill_documents(spark, records, out, start, cut, f"{scratch}/keep1")
+    docs.backfill_documents(spark, records, out, start, cut)
     first_half = stored(spark, out)
-    docs.backfill_documents(spark, records, out, cut, end, f"{scratch}/keep2")
+    docs.backfill_documents(spark, records, out, cut, end)
     everything = stored(spark, out)
-    docs.backfill_documents(spark, records, out, start, cut, f"{scratch}/keep3")  # rerun of the first range
+    docs.backfill_documents(spark, records, out, start, cut)  # rerun of the first range
     assert stored(spark, out) == everything
     expected = sorted((r.match, r.TweetID) for r in records.select("match", "TweetID").collect())
     assert everything == expected and len(set(everything)) == len(everything)
@@ -35,6 +34,12 @@ def test_backfill_reruns_leave_one_copy_and_keep_other_ranges(spark, data_root,
                                 records.where(F.col("created_at") < F.lit(cut)).select("match", "TweetID").collect())
     got = docs.read_documents_in_range(spark, out, cut, end).count()
     assert got == records.where(F.col("created_at") >= F.lit(cut)).count()
+    some = F.xxhash64("TweetID") % 3 == 0
+    docs.backfill_documents(spark, records.where(some), out, start, cut)  # fewer documents than before: the others go
+    expected = records.where(some | (F.col("created_at") >= F.lit(cut)))
+    assert stored(spark, out) == sorted((r.match, r.TweetID) for r in expected.select("match", "TweetID").collect())
+    docs.backfill_documents(spark, records.limit(0), out, start, end)
+    assert stored(spark, out) == []
     records.unpersist()
 
 

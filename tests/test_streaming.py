@@ -1,5 +1,7 @@
 """Streams over landed files agree with the batch jobs, across stops and restarts."""
 
+import datetime as dt
+import json
 import os
 import re
 
@@ -8,9 +10,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from matchmood.operators import upsert
 from matchmood.plans import match_jobs, stream_jobs, window_jobs
 from matchmood.plans.context import JobContext
 from matchmood.sinks import documents as docs
+from matchmood.sinks.folders import MatchFolders
+from matchmood.sources import feed as feed_source
 from matchmood.streaming import jobs as S
 
 
@@ -48,17 +53,89 @@ def test_enrich_stream_survives_restart_and_equals_batch(spark, tables, scratch)
                 for r in docs.index_documents(match_jobs.enrich_match_posts(spark, tables)).collect()}
     assert got.keys() == expected.keys()
     assert got == expected
-    batches = {r.batch for r in spark.read.schema(docs.BATCH_SCHEMA).json(index).select("batch").distinct().collect()}
-    assert batches == {0, 1, 2, 3}
+    assert raw_documents(index) == expected
 
 
-def test_retried_batch_rewrites(spark, tables, scratch):
-    records = match_jobs.enrich_match_posts(spark, tables).limit(50)
-    index = f"{scratch}/index"
-    docs.write_batch_documents(records, index, 7)
-    docs.write_batch_documents(records, index, 7)
-    raw = spark.read.schema(docs.BATCH_SCHEMA).json(index)
-    assert raw.count() == 50
+def raw_documents(index):
+    """(match, TweetID) -> document of all files in the index folders, read without the library; each must be there once."""
+    found = {}
+    for match in os.listdir(index):
+        if match[0] not in "_.":
+            for hour in os.listdir(f"{index}/{match}"):
+                for name in os.listdir(f"{index}/{match}/{hour}") if hour.startswith("hour=") else []:
+                    if name.startswith("part-"):
+                        for line in open(f"{index}/{match}/{hour}/{name}", encoding="utf-8", newline="\n"):
+                            key = match, json.loads(line)["TweetID"]
+                            assert key not in found
+                            found[key] = line.rstrip("\n")
+    return found
+
+
+def feed_rows(spark, rows):
+    """Made-up feed records: (record_id, second of arrival, post id or None, text or id to delete)."""
+    payload = ('{"id": %d, "created_at": "Sat Mar 14 %s +0000 2026", "text": "%s", "source": null, "user": {"id": 7, "name": "fan"}}')
+    made = [(k, 0, k, dt.datetime(2026, 3, 14, 12) + dt.timedelta(seconds=at),
+             payload % (post, created, text) if post else '{"delete": {"status": {"id": %d}}}' % text) for k, at, post, created, text in rows]
+    return spark.createDataFrame(made, S.FEED_SCHEMA)
+
+
+def test_feed_index_over_batches_with_late_deletes_and_retries(spark, tables, scratch):
+    ctx = JobContext(spark, tables)
+    match = ctx.refs.matches[0]
+    time = match.starts_at.strftime("%H:%M:%S")
+    word = next(k for k in match.keywords if k.startswith("#"))
+    index, landing = f"{scratch}/index", f"{scratch}/landing"
+    batches = [
+        [(1, 0, 100, time, f"{word} first"), (2, 5, 101, time, f"{word} stays"), (3, 0, 102, time, f"{word} goes"), (4, 1, None, None, 103)],
+        [(5, 9, 100, time, f"{word} newest"), (6, 3, 103, time, f"{word} deleted before"), (7, 4, 104, time, f"{word} matches")],
+        [(8, 2, 100, time, f"{word} older, comes late"), (9, 9, None, None, 102), (10, 8, 104, time, "no longer about it"), (11, 1, 101, time, f"{word} older")],
+    ]
+    for k, rows in enumerate(batches):
+        feed_rows(spark, rows).coalesce(1).write.mode("append").parquet(landing)
+        feed = S.read_feed(spark, landing)
+        S.run_to_end(lambda: S.start_feed_to_index(feed, ctx.refs, ctx.char_model, index, f"{scratch}/quarantine", f"{scratch}/ckpt", available_now=True))
+        if k == 1:  # the last batch failed after its work was done: it is run again
+            os.remove(f"{scratch}/ckpt/commits/1")
+            os.remove(f"{scratch}/ckpt/commits/.1.crc")
+    own = {key[1]: json.loads(line)["Tweet"] for key, line in raw_documents(index).items() if key[0] == match.name}
+    assert own == {100: f"{word} newest", 101: f"{word} stays"}
+    assert {key[1] for key in raw_documents(index)} == {100, 101}
+
+
+def test_folders_finish_what_a_stopped_run_had_staged(spark, scratch):
+    folders = MatchFolders(spark, f"{scratch}/f")
+    rows = lambda *values: spark.createDataFrame([("a/vs b+%", "h1", v) for v in values], "match string, hour string, value string")
+    folders.replace(rows("1", "2").union(spark.createDataFrame([("c", "h2", "x")], rows("").schema)), {("a/vs b+%", "h1"), ("c", "h2")})
+    finish, MatchFolders.finish = MatchFolders.finish, lambda self: None
+    try:
+        folders.replace(rows("3"), {("a/vs b+%", "h1"), ("c", "h2")})  # stops before the folders are replaced
+    finally:
+        MatchFolders.finish = finish
+    assert [tuple(r) for r in MatchFolders(spark, f"{scratch}/f").read().collect()] == [("a/vs b+%", "h1", "3")]
+
+
+def test_feed_upsert_is_the_same_in_any_order(spark, data_root, scratch):
+    for folder in ("sf0.001", "odd"):
+        tables = f"{data_root}/{folder}"
+        got = stream_jobs.stream_feed_upsert(spark, tables)
+        feeds = [f"{tables}/feed_file_{k}.parquet" for k in (5, 3, 1, 4, 2)]
+        path = f"{scratch}/{folder}"
+        upsert.upsert(spark, path, upsert.candidates(spark.read.parquet(f"{tables}/posts.parquet")), spark.createDataFrame([], "id bigint"))
+        for k, part in enumerate([feeds[:2], feeds[2:], feeds[2:]]):  # the last batch is merged again
+            classified = feed_source.classify(spark.read.parquet(*part))
+            upsert.upsert(spark, path, upsert.candidates(feed_records=feed_source.valid_records(classified)), feed_source.delete_notices(classified), f"batch {min(k, 1)}")
+        whole = feed_source.classify(spark.read.parquet(*feeds))
+        rows = upsert.candidates(spark.read.parquet(f"{tables}/posts.parquet"), feed_source.valid_records(whole)).collect()
+        deleted = {r.id for r in feed_source.delete_notices(whole).collect()}
+        best = {}
+        for r in rows:  # brute force
+            order = (r.received_at, r.origin == "posts", r.record_id or 0)
+            if r.id not in deleted and (r.id not in best or order > best[r.id][0]):
+                best[r.id] = order, r
+        expected = sorted(str(r[:-1]) for _, r in best.values())
+        assert sorted(str(r[:]) for r in got.collect()) == expected
+        assert sorted(str(r[:]) for r in upsert.read_current(spark, path).collect()) == expected
+        assert upsert.current_table(spark, path).latest().number == 4  # posts, two batches, and the repeated one in place of its first run
 
 
 def test_dedupe_stream(spark, tables, scratch):
