@@ -26,13 +26,14 @@ SENTENCE_BREAK = r"[.!?]+"
 def utf16_buckets(text: Column, num_buckets: int = 900) -> Column:
     """Bucket of every UTF-16 code unit of ``text``: unit value mod ``num_buckets``.
 
-    A character above U+FFFF contributes its two surrogate units.  Null text
-    gives an empty array.  The text is encoded as UTF-16BE and read back four
-    hex digits (one code unit) at a time.
+    A character above U+FFFF contributes its two surrogate units; the second
+    ones stand at the end.  Null text gives an empty array.
     """
-    units = F.regexp_extract_all(
-        F.hex(F.encode(F.coalesce(text, F.lit("")), "UTF-16BE")), F.lit("[0-9A-F]{4}"), 0)
-    return F.transform(units, lambda h: F.pmod(F.conv(h, 16, 10).cast("int"), F.lit(num_buckets)))
+    chars = F.when(F.length(text) > 0, F.split(text, "")).otherwise(F.array().cast("array<string>"))
+    codes = F.transform(chars, F.ascii)
+    first = F.transform(codes, lambda c: F.when(c > 0xFFFF, F.shiftright(c - 0x10000, 10) + 0xD800).otherwise(c) % num_buckets)
+    second = F.transform(F.filter(codes, lambda c: c > 0xFFFF), lambda c: (c.bitwiseAND(0x3FF) + 0xDC00) % num_buckets)
+    return F.concat(first, second)
 
 
 def clean_letters(text: Column) -> Column:

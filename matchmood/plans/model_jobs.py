@@ -5,13 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from matchmood.functions.profile import NOT_AVAILABLE
 from matchmood.functions.text import sentence_tokens
 from matchmood.operators import bayes as bayes_ops
+from matchmood.operators import model_checks
 from matchmood.operators.bayes import train_vector_model
 from matchmood.operators.scoring import lexicon_hits, with_labels, with_sentence_class
 from matchmood.plans.context import JobContext
 from matchmood.session import scratch_path
+from matchmood.schemas import RECORD_COLUMNS
 from matchmood.sources import reference as ref
+from matchmood.sources.archive import restore_archive_lines
+from matchmood.sources.tables import table_path
 from matchmood.sources.text_lines import parse_labelled_csv as parse_csv_lines
 from matchmood.sources.text_lines import parse_vector_lines as parse_vectors
 from matchmood.sources.text_lines import rejected_vector_lines as rejected_vectors
@@ -153,10 +158,43 @@ def load_lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ref.clean_lexicon(JobContext(spark, tables_dir).table("lexicon"))
 
 
-__all__ = [
-    "bayes_predict", "ensemble_label_corrected", "ensemble_label",
-    "evaluate_bayes_on_csv", "lexicon_sentence_score", "load_lexicon", "parse_labelled_csv",
-    "parse_vector_lines", "post_sentence_class", "score_test_lines", "scorer_agreement",
-    "train_bayes_from_vectors", "train_char_bayes", "train_word_bayes",
-    "training_corpus",
-]
+def cross_validate_sentiment_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accuracy of character and of word features on each fifth of the training lines, by models that never saw it."""
+    terms = write_model(spark, model_checks.fold_terms(JobContext(spark, tables_dir).table("corpus_lines")), "fold-terms")
+    return model_checks.cross_validate(terms)
+
+
+def model_drift_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hour by hour, the classes that the character model gives and how far the posts are from its training corpus."""
+    ctx = JobContext(spark, tables_dir)
+    posts = with_labels(ctx.distinct_posts(["created_at", "text"]), ctx.refs.lexicon, ctx.char_model)
+    return model_checks.drift_by_hour(posts.select("created_at", "text", "nb_class"), ctx.table("corpus_lines")) \
+        .select("hour", "posts", "share_0", "share_1", "share_2", "drift")
+
+
+def write_learned_lexicon(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Learn polarity words; those with a list are also written as a lexicon table in ``out_dir``, for the scoring jobs."""
+    words = write_model(spark, model_checks.polarity_words(JobContext(spark, tables_dir).table("corpus_lines")), "polarity-words")
+    listed = words.where("list IS NOT NULL").select(F.monotonically_increasing_id().alias("word_id"), "list", "word")
+    listed.write.mode("overwrite").parquet(table_path(out_dir, "lexicon"))
+    return words
+
+
+def learn_polarity_lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every word of the positive and negative training lines with its log-odds, and the list that it belongs to."""
+    return write_learned_lexicon(spark, tables_dir, scratch_path(spark, "learned-lexicon"))
+
+
+def rescored_archive(spark: SparkSession, tables_dir: str, out_path: str) -> DataFrame:
+    """Score the archived posts with today's model; writes the typed archive again with the new labels to ``out_path``."""
+    ctx = JobContext(spark, tables_dir)
+    typed, _ = restore_archive_lines(ctx.table("archive_lines"))
+    text = F.when(F.col("Tweet") == NOT_AVAILABLE, "").otherwise(F.col("Tweet"))
+    scored = write_model(spark, with_labels(typed.withColumn("text", text), ctx.refs.lexicon, ctx.char_model), "rescored")
+    scored.select("file", "line_no", *[(F.col("label") if c == "SentimentAnalyzed" else F.col(c)).alias(c) for c in RECORD_COLUMNS]).write.mode("overwrite").parquet(out_path)
+    return scored.select("file", "line_no", "TweetID", F.col("SentimentAnalyzed").alias("old_label"), "nb_class", "sentence_class", "label")
+
+
+def rescore_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Old and current label of every archived post."""
+    return rescored_archive(spark, tables_dir, scratch_path(spark, "rescored-archive"))

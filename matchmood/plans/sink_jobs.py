@@ -17,8 +17,11 @@ from matchmood.schemas import ARCHIVE_KEYS, RECORD_COLUMNS
 from matchmood.session import scratch_path
 from matchmood.sinks import archive as archive_sink
 from matchmood.sinks import documents as docs
+from matchmood.sinks import erasure
 from matchmood.sources import archive as archive_source
+from matchmood.sources import feed as feed_source
 from matchmood.sources.reference import Match
+from matchmood.sources.tables import table_path
 
 
 def match_day(matches: tuple[Match, ...]) -> tuple[datetime, datetime]:
@@ -79,8 +82,7 @@ def read_written_archive(spark: SparkSession, path: str) -> DataFrame:
     """(match, TweetID, record) from archive part files."""
     files = archive_source.read_archive_files(spark, path)
     match = F.regexp_extract(F.col("file"), r"/match=([^/]+)/[^/]*$", 1)
-    tweet_id = F.regexp_extract(F.col("record"), rf", {ARCHIVE_KEYS[5]} -> (-?\d+), ", 1).try_cast("bigint")
-    return files.select(F.url_decode(match).alias("match"), tweet_id.alias("TweetID"), "record")
+    return files.select(F.url_decode(match).alias("match"), erasure.archived_id(F.col("record")).alias("TweetID"), "record")
 
 
 def archive_enriched_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,3 +123,29 @@ def reindex_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = JobContext(spark, tables_dir).table("archive_lines")
     typed, _ = archive_source.restore_archive_lines(lines)
     return reindex_records(typed)
+
+
+def deleted_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids that delete notices in the feed's files name."""
+    feed = spark.read.parquet(*[table_path(tables_dir, f"feed_file_{k}") for k in range(1, 6)])
+    return feed_source.delete_notices(feed_source.classify(feed)).select("id").distinct()
+
+
+def erase_deleted_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write index documents, analysts' table and text archive, then erase deleted posts from all three; records kept and erased."""
+    ctx = JobContext(spark, tables_dir)
+    records_at = scratch_path(spark, "records")
+    ctx.records().write.parquet(records_at)
+    records = spark.read.parquet(records_at)
+    paths = {kind: scratch_path(spark, f"erasure-{kind}") for kind in ("index", "table", "archive")}
+    docs.backfill_documents(spark, records, paths["index"], *match_day(ctx.refs.matches))
+    docs.write_partitioned_table(records.select(*RECORD_COLUMNS, "match", F.date_trunc("hour", "created_at").alias("hour")), paths["table"])
+    archive_sink.write_archive(archive_sink.archive_records(records), paths["archive"])
+    ids_at, found = scratch_path(spark, "deleted-ids"), []
+    deleted_posts(spark, tables_dir).write.parquet(ids_at)
+    for kind, path in paths.items():
+        before = erasure.records_per_match(spark, kind, path).collect()  # one small row per match
+        erasure.erase(spark, kind, path, spark.read.parquet(ids_at))
+        after = {r.match: r.records for r in erasure.records_per_match(spark, kind, path).collect()}
+        found += [(kind, r.match, after.get(r.match, 0), r.records - after.get(r.match, 0)) for r in before]
+    return spark.createDataFrame(found, "store string, match string, kept bigint, erased bigint")

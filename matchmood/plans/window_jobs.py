@@ -29,6 +29,7 @@ QUANTILE_ACCURACY = 10_000
 HLL_LG_K = 12
 HEAVY_HITTER_SHARE = 20  # a heavy hashtag is used in more than 1/20 of all uses
 HEAVY_HITTER_LIMIT = 20
+HEAVY_HITTER_TAGS = 5_000  # tags that the sketch keeps count of
 
 
 def _flagged_posts(ctx: JobContext) -> DataFrame:
@@ -134,15 +135,15 @@ def approx_follower_quantiles_by_sentiment(spark: SparkSession, tables_dir: str)
 
 
 def approx_top_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Heavy-hitter hashtags of the whole stream: tags used in more than 1/20 of all uses.
+    """Heavy-hitter hashtags of the whole stream: tags used in more than 1/20 of all uses, with estimated counts.
 
-    Tag counts are a partial hash aggregate (map-side combine, spillable), the
-    total is a scalar subquery, and only tags above the share survive, so at
-    most 19 rows ever reach the final sort.
+    Each task keeps a sketch of at most HEAVY_HITTER_TAGS tags, and sketches
+    merge into one of that size, so memory doesn't grow with the number of tags.
+    An estimate is off by less than 1/1000 of all uses; tags within 1/200 below
+    the bound are listed too, so that none above it is missed.
     """
     posts = JobContext(spark, tables_dir).distinct_posts(["text"])
     tags = posts.select(F.explode(hashtags(match_tokens(F.col("text")))).alias("tag"))
-    counts = tags.groupBy("tag").agg(F.count(F.lit(1)).alias("estimate"))
-    total = counts.agg(F.sum("estimate"))
-    heavy = counts.where(F.col("estimate") * HEAVY_HITTER_SHARE > total.scalar())
-    return heavy.orderBy(F.desc("estimate"), "tag").limit(HEAVY_HITTER_LIMIT)
+    sketch = F.expr(f"approx_top_k(tag, {HEAVY_HITTER_LIMIT}, {HEAVY_HITTER_TAGS})")
+    found = tags.agg(sketch.alias("top"), F.count("tag").alias("uses")).select(F.explode("top").alias("t"), "uses")
+    return found.where(F.col("t.count") > F.col("uses") * (1 / HEAVY_HITTER_SHARE - 1 / 200)).select("t.item", "t.count").toDF("tag", "estimate")

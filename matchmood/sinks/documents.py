@@ -56,12 +56,12 @@ def read_index(spark: SparkSession, path: str) -> DataFrame:
     return MatchFolders(spark, path).read().select("match", document_id(F.col("value")).alias("TweetID"), F.col("value").alias("doc"))
 
 
-def update_index(spark: SparkSession, path: str, records: DataFrame, arrivals: DataFrame, deleted: DataFrame, batch: str) -> None:
+def update_index(spark: SparkSession, path: str, records: DataFrame, arrivals: DataFrame, deleted: DataFrame | None, batch: str) -> None:
     """Bring the index up to date with one batch of posts and delete notices.
 
     ``arrivals`` has the latest copy of each post in the batch, matching or not: id, received_at, record_id (decides between
     equal times; null for none) and created_at.  ``records`` are the enriched records of those copies that match.  ``deleted`` has
-    ids; they stay deleted, also if their post comes later.  Merging a batch again changes nothing.
+    ids, if any are known; they stay deleted, also if their post comes later.  Merging a batch again changes nothing.
     """
     index, table = MatchFolders(spark, path), KeyedTable(spark, f"{path.rstrip('/')}/_arrivals", ARRIVALS, ["received_at", "record_id"])
     index.finish()
@@ -70,11 +70,13 @@ def update_index(spark: SparkSession, path: str, records: DataFrame, arrivals: D
     base = table.before(batch)
     version = table.merge(rows, deleted, batch)
 
-    come = spark.read.schema(ARRIVALS).parquet(f"{table.path}/incoming/version={version.number}")
-    now = table.read(version).select("id", "received_at", "record_id")
-    same = (come["id"] == now["id"]) & (come["received_at"] == now["received_at"]) & come["record_id"].eqNullSafe(now["record_id"])
-    newest = come.join(now, same, "left_semi")
-    changed = newest.select("id").union(deleted.select(F.col("id").cast("bigint"))).distinct()
+    newest = come = table.incoming(version.number)
+    if base:  # some may be older than what is known
+        now = table.read(version, version.touched).select("id", "received_at", "record_id")
+        newest = come.join(now, (come["id"] == now["id"]) & (come["received_at"] == now["received_at"]) & come["record_id"].eqNullSafe(now["record_id"]), "left_semi")
+    changed = newest.select("id")
+    if deleted is not None:
+        changed = changed.union(deleted.select(F.col("id").cast("bigint")))
     places = table.read(base).join(changed, "id", "left_semi").unionByName(newest)
     touched = {(r.match, r.slice) for r in places.select(F.explode("matches").alias("match"), "slice").distinct().collect()}
     kept = index.read(touched).withColumn("id", document_id(F.col("value"))).join(changed, "id", "left_anti")

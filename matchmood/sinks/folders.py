@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from itertools import groupby
 from urllib.parse import quote, unquote
@@ -22,6 +23,8 @@ from matchmood.sinks import files
 
 #: Tasks that share the rows of one folder when it is written.
 WRITERS_PER_FOLDER = 8
+#: Matches whose folders are written at the same time.
+MATCHES_AT_ONCE = 8
 LINES = StructType([StructField("value", StringType())])
 NO_HOUR = ""
 
@@ -48,14 +51,22 @@ class MatchFolders:
         """match, hour (as text) and data of all records, or of those in some folders."""
         self.finish()
         wanted = sorted(self.folders() if folders is None else self.folders() & set(folders))
-        hour = StructField("hour", StringType())
-        found = [self.spark.createDataFrame([], StructType([StructField("match", StringType()), hour, *self.data]))]
+        found = [self.spark.createDataFrame([], self._schema())]
         for match, own in groupby(wanted, key=lambda f: f[0]):
-            reader = self.spark.read.format(self.form).schema(StructType([*self.data, hour] if self.hourly else self.data)).option("basePath", self.folder(match))
-            rows = reader.load([self.folder(*f) for f in own])
-            found.append((rows if self.hourly else rows.withColumn("hour", F.lit(NO_HOUR))).select(F.lit(match).alias("match"), "hour", *self.data.names))
+            found.append(self.read_folder(match, [hour for _, hour in own]).select(F.lit(match).alias("match"), "hour", *self.data.names))
         return reduce(DataFrame.unionByName, found)
 
+    def read_folder(self, match: str, hours: list[str]) -> DataFrame:
+        """hour and data of some hours of a match."""
+        reader = self.spark.read.format(self.form)
+        if not self.hourly:
+            return reader.schema(self.data).load(self.folder(match)).withColumn("hour", F.lit(NO_HOUR))
+        schema = StructType([*self.data, StructField("hour", StringType())])
+        return reader.schema(schema).option("basePath", self.folder(match)).load([self.folder(match, hour) for hour in hours])
+
+    def _schema(self) -> StructType:
+        return StructType([StructField("match", StringType()), StructField("hour", StringType()), *self.data])
+
     def replace(self, rows: DataFrame, touched: Iterable[tuple[str, str]]) -> None:
         """Make ``rows`` (match, hour and data) the whole contents of the touched folders."""
         self.finish()
@@ -71,13 +82,16 @@ class MatchFolders:
         ready = files.read_text(self.spark, f"{self.root}/_staged/ready")
         if ready is None or ready == files.read_text(self.spark, f"{self.root}/_staged/applied"):
             return
-        schema = StructType([StructField("match", StringType()), StructField("hour", StringType()), *self.data])
-        rows = self.spark.read.schema(schema).parquet(f"{self.root}/_staged/rows")
+        rows = self.spark.read.schema(self._schema()).parquet(f"{self.root}/_staged/rows")
         filled = {tuple(r) for r in rows.select("match", "hour").distinct().collect()}
-        for match in sorted({m for m, _ in filled}):
+
+        def write_match(match: str) -> None:
             own = rows.where(F.col("match") == match).drop("match").repartition("hour", F.pmod(F.xxhash64(*self.data.names), F.lit(WRITERS_PER_FOLDER)))
             write = own.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") if self.hourly else own.drop("hour").write.mode("overwrite")
             (write.partitionBy("hour") if self.hourly else write).format(self.form).save(self.folder(match))
+
+        with ThreadPoolExecutor(MATCHES_AT_ONCE) as pool:
+            list(pool.map(write_match, sorted({m for m, _ in filled})))
         for match, hour in (tuple(f) for f in json.loads(ready)[1]):
             if (match, hour) not in filled:
                 self.spark.createDataFrame([], self.data).write.mode("overwrite").format(self.form).save(self.folder(match, hour))
