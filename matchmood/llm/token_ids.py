@@ -13,11 +13,17 @@ from functools import lru_cache
 
 import regex
 
-#: A process forgets the ids of the parts it has seen when it holds this many.
-KEPT_PARTS = 400_000
+#: A process remembers the ids of at most twice as many parts: those seen lately, and those seen before them.
+KEPT_PARTS = 300_000
 #: White space followed by a space: only there the cut before a space isn't safe.
 DOUBLE = re.compile(r"[\s᠎] ")
 SAFE_CUT = re.compile(r"(?<![\s᠎]) ")
+#: Commas and full stops begin a piece too, unless another sign or a blank stands before one.
+SIGN_BEFORE_MARK = re.compile(r"[\W_][,.]")
+#: Line breaks stand alone, unless another blank is next to one.
+BLANK_AT_BREAK = re.compile(r"[\s\u180e]\n|\n[\s\u180e]")
+#: Marks where a text is cut.
+CUT = "\0"
 #: Byte-level BPE's own cut into words, numbers, signs and blanks; used for Latin text, on whose letters all
 #: versions of Unicode agree.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -25,7 +31,7 @@ LATIN = re.compile(r"[\n\x20-\x7e\xa1-\u024f]*")
 
 
 class TokenIds(dict):
-    """Maps a part of a text that follows a space to its ids, as little-endian 32-bit bytes."""
+    """Maps a part of a text to its ids, as little-endian 32-bit bytes."""
 
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
@@ -39,6 +45,11 @@ class TokenIds(dict):
         self.added = re.compile("|".join(map(re.escape, added)) or r"(?!)")
         self.model = self.tokenizer.model
         self.pieces: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}
+        self.space = self.signs[ord(" ")]
+
+    def ids_of(self, signs: str) -> bytes:
+        return array("I", [t.id for t in self.model.tokenize(signs)]).tobytes()
 
     def encode(self, part: str) -> bytes:
         found = []
@@ -50,7 +61,7 @@ class TokenIds(dict):
             ids = self.pieces.get(key) if plain else None
             if ids is None:
                 signs = key.encode().decode("latin-1").translate(self.signs) if plain else key
-                ids = array("I", [t.id for t in self.model.tokenize(signs)]).tobytes()
+                ids = self.ids_of(signs)
                 if keep:
                     if len(self.pieces) >= KEPT_PARTS:
                         self.pieces.clear()
@@ -59,9 +70,17 @@ class TokenIds(dict):
         return b"".join(found)
 
     def __missing__(self, part: str) -> bytes:
-        if len(self) >= KEPT_PARTS:
+        if len(self) >= KEPT_PARTS:  # parts that are used again come back from ``before``; the others are forgotten next time
+            self.before = dict(self)
             self.clear()
-        ids = self[part] = self.encode(" " + part)
+        ids = self.before.get(part)
+        if ids is None:
+            word = part[1:]
+            if part[:1] == " " and word.isalpha() and LATIN.fullmatch(word):  # one piece, which needs no search
+                ids = self.ids_of(self.space + (word if word.isascii() else word.encode().decode("latin-1").translate(self.signs)))
+            else:
+                ids = self.encode(part)
+        self[part] = ids
         return ids
 
     def of(self, text: str) -> bytes:
@@ -70,8 +89,14 @@ class TokenIds(dict):
             return b""
         if self.added.search(text):
             return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-        first, *rest = text.split(" ") if not DOUBLE.search(text) else SAFE_CUT.split(text)
-        return self.encode(first) + b"".join(map(self.__getitem__, rest))
+        if CUT in text:
+            return self.encode(text)
+        parts = SAFE_CUT.sub(CUT + " ", text) if DOUBLE.search(text) else text.replace(" ", CUT + " ")
+        if not SIGN_BEFORE_MARK.search(text):
+            parts = parts.replace(",", CUT + ",").replace(".", CUT + ".")
+        if not BLANK_AT_BREAK.search(text):
+            parts = parts.replace("\n", f"{CUT}\n{CUT}")
+        return b"".join(map(self.__getitem__, parts.split(CUT)))
 
 
 @lru_cache(maxsize=2)

@@ -21,6 +21,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchmood.llm.tables import slices
+
 #: Documents that score at least this count as toxic.
 TOXIC = 0.3
 #: Labelled documents that the field is fitted on, at most; chosen by a hash of their id.
@@ -29,6 +31,8 @@ FIT_DOCUMENTS = 2500
 WEIGHTS = 1 << 18
 #: Words in a training sequence; whole documents are cut into such sequences.
 FIT_WORDS = 100
+#: Bytes of text that are scored at once; a longer text is scored alone.
+SLICE_BYTES = 1_000_000
 SIGNS = re.compile(r"^\W+|\W+$")
 
 
@@ -184,7 +188,7 @@ def score(docs: DataFrame, field: Field, text: str = "text", *more: Column) -> D
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordScores(field.weights, field.bias)
-        for batch in batches:
+        for batch in slices(batches, "toxicity_text", SLICE_BYTES):
             texts = [t or "" for t in batch["toxicity_text"].to_pylist()]
             words = [t.lower().split() for t in texts]
             lengths = np.array([len(w) for w in words], np.int64)
