@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from matchmood.llm.blocks import NO_ID, real_id
 from matchmood.llm.files import new_file, open_file
+from matchmood.llm.memory import forget
 from matchmood.llm.token_ids import token_ids
 
 #: Token ids after which a block is closed.
@@ -111,7 +112,7 @@ def read_token_files(shards: DataFrame) -> DataFrame:
     """One row per document of the shards: doc_id, start (ids of all documents before it) and ids (little-endian
     unsigned 32-bit numbers)."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token_ids.cache_clear()  # the process may have encoded texts before; reading needs no encoder
+        forget()  # the process may have encoded texts before; reading needs no encoder
         for batch in batches:
             for shard in batch.to_pylist():
                 start = shard["start"]

@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import re
 from array import array
-from functools import lru_cache
 
 import regex
 
+from matchmood.llm.memory import remembered
+
 #: A process remembers the ids of at most twice as many parts: those seen lately, and those seen before them.
-KEPT_PARTS = 300_000
+KEPT_PARTS = 200_000
 #: White space followed by a space: only there the cut before a space isn't safe.
 DOUBLE = re.compile(r"[\s᠎] ")
 SAFE_CUT = re.compile(r"(?<![\s᠎]) ")
@@ -99,7 +100,6 @@ class TokenIds(dict):
         return b"".join(map(self.__getitem__, parts.split(CUT)))
 
 
-@lru_cache(maxsize=2)
 def token_ids(tokenizer_file: str) -> TokenIds:
-    """The encoder of a tokenizer file, kept for as long as the process lives."""
-    return TokenIds(tokenizer_file)
+    """The encoder of a tokenizer file, kept while the process has no other work."""
+    return remembered(("token ids", tokenizer_file), lambda: TokenIds(tokenizer_file))

@@ -21,6 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchmood.llm.memory import forget
 from matchmood.llm.tables import slices
 
 #: Documents that score at least this count as toxic.
@@ -83,7 +84,7 @@ class WordScores(dict):
         self.weights, self.bias = weights, bias
 
     def __missing__(self, word: str) -> float:
-        if len(self) >= 400_000:
+        if len(self) >= 200_000:
             self.clear()
         score = self[word] = self.bias + float(self.weights[slots(word)].sum())
         return score
@@ -187,6 +188,7 @@ def score(docs: DataFrame, field: Field, text: str = "text", *more: Column) -> D
     kept = given.columns[:-1]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget()
         known = WordScores(field.weights, field.bias)
         for batch in slices(batches, "toxicity_text", SLICE_BYTES):
             texts = [t or "" for t in batch["toxicity_text"].to_pylist()]

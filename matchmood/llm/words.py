@@ -11,6 +11,8 @@ from functools import lru_cache
 import numpy as np
 import xxhash
 
+from matchmood.llm.memory import remembered
+
 #: A process forgets the hashes of words it has seen when it holds this many.
 KEPT_WORDS = 400_000
 
@@ -25,11 +27,8 @@ class WordHashes(dict):
         return value
 
 
-HASHES = WordHashes()
-
-
 def hash_words(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(HASHES.__getitem__, words), np.uint64, len(words))
+    return np.fromiter(map(remembered("word hashes", WordHashes).__getitem__, words), np.uint64, len(words))
 
 
 def mix(values: np.ndarray) -> np.ndarray:
