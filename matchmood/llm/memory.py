@@ -9,6 +9,8 @@ from __future__ import annotations
 from collections.abc import Callable, Hashable
 from typing import TypeVar
 
+import pyarrow as pa
+
 T = TypeVar("T")
 _HELD: dict[Hashable, object] = {}
 
@@ -16,11 +18,12 @@ _HELD: dict[Hashable, object] = {}
 def remembered(kind: Hashable, make: Callable[[], T]) -> T:
     """What ``make`` made in an earlier task of the same kind, or makes now."""
     if kind not in _HELD:
-        _HELD.clear()
+        forget()
         _HELD[kind] = make()
     return _HELD[kind]
 
 
 def forget() -> None:
-    """Drop everything, for work that needs no memory of this kind."""
+    """Drop everything, and give Arrow's free memory back; for work that needs no memory of this kind."""
     _HELD.clear()
+    pa.default_memory_pool().release_unused()

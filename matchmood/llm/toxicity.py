@@ -33,7 +33,7 @@ WEIGHTS = 1 << 18
 #: Words in a training sequence; whole documents are cut into such sequences.
 FIT_WORDS = 100
 #: Bytes of text that are scored at once; a longer text is scored alone.
-SLICE_BYTES = 1_000_000
+SLICE_BYTES = 4_000_000
 SIGNS = re.compile(r"^\W+|\W+$")
 
 
