@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Elements whose content isn't text.
-HIDDEN = "script style noscript template svg math iframe object title"
+HIDDEN = "script style noscript template svg iframe object title"
 #: Elements that start a new block of text.
 BLOCKS = frozenset("""html body address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure footer form
     h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol option p pre section select summary table tbody td tfoot th thead tr ul button
@@ -33,10 +33,14 @@ ASIDE = frozenset("nav aside footer form menu dialog button select textarea opti
 ASIDE_NAMES = frozenset("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent contentinfo
     cookie cookies disqus footer login menu modal nav navbar navigation newsletter notice notices pagination popup promo promotion related
     replies reply share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split())
+#: Words that say where such a block is or what it is made of. A name with any other word ("related-work") names a subject.
+PART_NAMES = frozenset("""area articles aside bar block body bottom box button buttons card center column container content count entry fixed float
+    footer form global header heading heads inline inner item items label large left link links list main message module more nested new outer
+    page panel post posts primary right row secondary section signup site slot small sticky stories text thread title top unit user wrap wrapper zone""".split())
 #: An element is closed by the start of the next one of these.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
-MARKUP = re.compile(rf"<!--.*?(?:-->|$)|<({'|'.join(HIDDEN.split())})\b[^>]*>.*?(?:</\1\s*>|$)|<[!?][^>]*>"
-                    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>", re.S | re.I)
+MARKUP = re.compile(rf"<!--.*?(?:-->|$)|<({'|'.join(HIDDEN.split())})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|$)|<[!?][^>]*>"
+                    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]|=\s*+(?:\"[^\"]*\"|'[^']*'|[^\s>]*+))*+)>", re.S | re.I)
 NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S+))""", re.I)
 HIDDEN_MARK = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)", re.I)
 #: Deeper elements count as part of the element at this depth.
@@ -50,12 +54,19 @@ BROADCAST_BYTES = 64_000_000
 class Node:
     """A block of a page: its element, where it is, and its text blocks and children in order."""
 
-    __slots__ = ("tag", "path", "aside", "named", "main", "items")
+    __slots__ = ("tag", "path", "aside", "named", "main", "items", "shape", "weight")
 
     def __init__(self, tag: str, path: str, aside: bool, named: bool, main: bool):
         self.tag, self.path, self.aside, self.named, self.main, self.items = tag, path, aside, named, main, []
 
 
+@lru_cache(maxsize=10_000)
+def names_aside(name: str) -> bool:
+    """Whether a class, id or role marks something other than main text."""
+    words = set(re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", name).lower()))
+    return bool(words & ASIDE_NAMES) and words <= ASIDE_NAMES | PART_NAMES
+
+
 def parse(html: str) -> Node:
     """The tree of blocks of a page, however its elements are closed."""
     stack = [Node("", "", False, False, False)]
@@ -93,7 +104,7 @@ def parse(html: str) -> Node:
         above = stack[-1]
         main = above.main or tag in ("article", "main")
         aside = above.aside or tag in ASIDE or tag == "header" and not main or bool(m[4] and HIDDEN_MARK.search(m[4]))
-        named = bool(names and ASIDE_NAMES.intersection(re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", names).lower())))
+        named = bool(names) and any(map(names_aside, names.split()))
         shown = tag not in ("html", "body")
         deep = len(stack) > DEEPEST
         path = above.path if deep else f"{above.path}/{tag}{'.' + re.sub('[0-9]+', '0', names) if names else ''}"
@@ -142,32 +153,69 @@ def place(node: Node) -> str:
     return f"{node.path} {xxhash.xxh64_hexdigest(own_text(node))}"
 
 
-def leaf(node: Node) -> bool:
-    return all(isinstance(item, str) for item in node.items)
+def measure(node: Node) -> None:
+    """Note the shape of a node's tree (a checksum of its elements) and how many nodes it has."""
+    inner = [x for x in node.items if not isinstance(x, str)]
+    for x in inner:
+        measure(x)
+    node.shape = xxhash.xxh64_intdigest(f"{node.tag} {[x.shape for x in inner]}")
+    node.weight = 1 + sum(x.weight for x in inner)
 
 
 def align(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
-    """Simple tree matching: the size of the largest common tree of two nodes of the same element, and its pairs."""
-    first, second = ([x for x in n.items if not isinstance(x, str)] for n in (a, b))
-    best = [[0] * (len(second) + 1) for _ in range(len(first) + 1)]
-    found: dict[tuple[int, int], tuple[int, list[tuple[Node, Node]]]] = {}
-    for i, x in enumerate(first):
-        for j, y in enumerate(second):
-            size = 0
-            if x.tag == y.tag:
-                found[i, j] = align(x, y) if not (leaf(x) or leaf(y)) else (1, [(x, y)])
-                size = best[i][j] + found[i, j][0]
-            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], size)
-    pairs, i, j = [(a, b)], len(first), len(second)
-    while i and j:
-        if best[i][j] == best[i - 1][j]:
-            i -= 1
-        elif best[i][j] == best[i][j - 1]:
-            j -= 1
-        else:
-            i, j = i - 1, j - 1
-            pairs += found[i, j][1]
-    return best[-1][-1] + 1, pairs
+    """Simple tree matching: the size of the largest common tree of two nodes of the same element, and its pairs.
+
+    Equal trees at the start and end of both pages' blocks are paired at once, which is never worse than another pairing.
+    What is left is compared by shape, each two shapes once, so long tables of like rows cost little.
+    """
+    measure(a)
+    measure(b)
+    sizes: dict[tuple[int, int], int] = {}
+
+    def common(x: Node, y: Node) -> int:
+        if x.tag != y.tag:
+            return 0
+        if x.shape == y.shape:
+            return x.weight
+        if (x.shape, y.shape) not in sizes:
+            sizes[x.shape, y.shape] = 1 + sum(common(*pair) for pair in matched(x, y))
+        return sizes[x.shape, y.shape]
+
+    def matched(x: Node, y: Node) -> list[tuple[Node, Node]]:
+        """The best pairs of children, last ones first."""
+        first, second = ([c for c in n.items if not isinstance(c, str)] for n in (x, y))
+        last = []
+        while first and second and first[-1].shape == second[-1].shape:
+            last.append((first.pop(), second.pop()))
+        start = 0
+        while start < min(len(first), len(second)) and first[start].shape == second[start].shape:
+            start += 1
+        begin, first, second = list(zip(first[:start], second[:start])), first[start:], second[start:]
+        best = [[0] * (len(second) + 1)]
+        for c in first:
+            above, row = best[-1], [0]
+            known: dict[int, int] = {}
+            for j, d in enumerate(second):
+                if (size := known.get(d.shape)) is None:
+                    size = known[d.shape] = common(c, d)
+                row.append(max(above[j + 1], row[j], above[j] + size if size else 0))
+            best.append(row)
+        i, j = len(first), len(second)
+        while i and j:
+            if best[i][j] == best[i - 1][j]:
+                i -= 1
+            elif best[i][j] == best[i][j - 1]:
+                j -= 1
+            else:
+                i, j = i - 1, j - 1
+                last.append((first[i], second[j]))
+        return last + begin[::-1]
+
+    pairs, waiting = [], [(a, b)]
+    while waiting:
+        pairs.append(waiting.pop())
+        waiting += matched(*pairs[-1])[::-1]
+    return 1 + sum(common(*pair) for pair in matched(a, b)), pairs
 
 
 def main_text(page: Node, template: set[str]) -> str:

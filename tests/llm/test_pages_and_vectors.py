@@ -1,6 +1,8 @@
 """Web pages, archives and embeddings against brute force, on small rows made up for the tests."""
 
 import hashlib
+import random
+import time
 
 import numpy as np
 import pytest
@@ -45,6 +47,46 @@ def test_tree_matching_skips_what_only_one_page_has():
     assert size == 4 and [(x.tag, html_extraction.own_text(y)) for x, y in pairs if html_extraction.own_text(y)] == [("p", "z"), ("p", "t")]
 
 
+@pytest.mark.parametrize("part", ["<section class='related-work'>the story</section>", "<p class='lead notice-period'>the story</p>", "<p title=it's>the story</p>",
+                                  "<p title='a > b' lang=en>the story", "<p>the <math><mi>story</mi></math></p>", "<object-card>the story</object-card>"])
+def test_parts_of_an_article_stay(part):
+    page = f"<article>{part}<p>isn't over</p><div class='related-posts'>more</div><div class='notice'>stop</div></article>"
+    assert html_extraction.main_text(html_extraction.parse(page), set()) == "the story isn't over"
+
+
+def test_long_tables_are_aligned_quickly_and_fully():
+    row = lambda k: "<tr>" + "<td>x</td>" * (1 + k % 3) + "</tr>"
+    a, b = (html_extraction.parse(f"<table>{''.join(map(row, ks))}</table>") for ks in (range(1000), [2, *range(1, 1000)]))
+    began = time.process_time()
+    size, pairs = html_extraction.align(a, b)
+    assert size == len(pairs) == 2 + 2 + sum(2 + k % 3 for k in range(1, 1000)) and time.process_time() - began < 1
+
+
+def brute_force_common(a, b):
+    """Size of the largest common tree by trying all pairings of children."""
+    first, second = ([x for x in n.items if not isinstance(x, str)] for n in (a, b))
+
+    def best(i, j):
+        if i == len(first) or j == len(second):
+            return 0
+        both = brute_force_common(first[i], second[j]) + best(i + 1, j + 1) if first[i].tag == second[j].tag else 0
+        return max(both, best(i + 1, j), best(i, j + 1))
+
+    return 1 + best(0, 0)
+
+
+def test_tree_matching_finds_the_largest_common_tree():
+    rng = random.Random(3)
+
+    def page(depth):
+        return "".join(f"<{tag}>{page(depth - 1) if depth else 'x'}</{tag}>" for tag in rng.choices(["div", "ul", "section"], k=rng.randint(0, 4)))
+
+    for _ in range(60):
+        a, b = html_extraction.parse(page(2)), html_extraction.parse(page(2))
+        size, pairs = html_extraction.align(a, b)
+        assert size == len(pairs) == brute_force_common(a, b) and all(x.tag == y.tag for x, y in pairs)
+
+
 def test_archives_give_back_every_page(spark, scratch):
     long = "<p>é</p>" * 300
     rows = [(1, "http://a/ b", long), (7, None, long), (5, "http://c", long), (8, "http://d", "short"), (9, "http://e", "short"), (10, "http://f", None), (11, "http://g", "")]
