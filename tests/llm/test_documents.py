@@ -6,11 +6,12 @@ from itertools import combinations
 
 import numpy as np
 import pytest
-
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from matchmood.llm import decontamination, html_extraction, language_model, minhash_dedup, packing, substring_dedup, token_files, toxicity
+from matchmood.llm.components import saved
 from matchmood.llm.token_ids import token_ids
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
@@ -146,6 +147,37 @@ def test_pipeline_drops_what_counts_as_toxic(spark, docs, scratch, monkeypatch):
     assert {r.doc_id for r in corpus_pipeline.drop_toxic(spark, docs, scratch).collect()} == set(range(0, 30, 3))
 
 
+def test_pipeline_from_documents_to_sequences(spark, scratch):
+    # "skraz" stands for an insult; it is invented for the test.
+    rng = random.Random(11)
+    rows = {i: f"{sentence(rng, 40)} {'skraz' + rng.choice(['o', 'at', 'en']) if i % 4 == 0 else ''} {sentence(rng, 20)}" for i in range(200)}
+    passage, item = sentence(rng, 60), sentence(rng, 30)
+    rows[301] = rows[1]
+    rows[303] = rows[3].replace(rows[3].split()[5], "changed", 1)
+    rows[305], rows[307] = f"{sentence(rng, 70)} {passage} before", f"{passage} {sentence(rng, 70)}"
+    words = item.split()
+    words[7] = "replaced"
+    rows[309] = f"{sentence(rng, 30)} {' '.join(words[:15])} {sentence(rng, 30)}"
+    rows[311], rows[313] = "", None
+    spark.createDataFrame([(i, text, "web", len(text or "")) for i, text in rows.items()], "doc_id long, text string, source string, n_chars long").write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(160)], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    spark.createDataFrame([(1, item), (2, None)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    docs, kept = spark.read.parquet(f"{scratch}/documents.parquet"), {}
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        columns = docs.columns
+        docs = saved(stage(spark, docs, scratch), name)
+        kept[name] = {r.doc_id: r.text for r in docs.collect()}
+        assert docs.columns == columns
+    clean = {i: text for i, text in rows.items() if i >= 200 or i % 4}
+    assert kept["toxicity"] == clean
+    assert kept["near_duplicates"] == {i: text for i, text in clean.items() if i not in (301, 303)}
+    assert kept["repeated_passages"] == kept["near_duplicates"] | {307: " ".join(rows[307].split()[60:])}
+    assert kept["benchmark_leaks"] == {i: text for i, text in kept["repeated_passages"].items() if i != 309}
+    lengths = {r.doc_id: r.n for r in corpus_pipeline.run(spark, scratch).groupBy("doc_id").agg(F.sum("length").alias("n")).collect()}
+    whole = Tokenizer.from_file(TOKENIZER)
+    assert lengths == {i: 1 + len(whole.encode(text or "", add_special_tokens=False).ids) for i, text in kept["benchmark_leaks"].items()}
+
+
 def test_marginals_match_enumeration():
     rng = np.random.default_rng(0)
     scores, steps = rng.normal(size=7), rng.normal(size=(2, 2))
