@@ -2,11 +2,11 @@
 
 A seed is a fixed mask over consecutive words that hashes some positions and ignores the others, so a passage is still
 found when words at ignored positions were replaced.  Every position of a document is hashed under each mask and joined
-with the hashes of the benchmark.  A hit only says where to look: both sides carry the words around it, which are
-compared one by one, and the document holds the item's passage if enough words of a stretch are equal.  The masks are
-chosen so that every stretch of 13 words of which 10 agree gets a hit, wherever the other three are.
+with the hashes of the benchmark.  A hit only says where to look: documents with hits are read once more, the words
+around are compared one by one, and the document holds the item's passage if enough words of a stretch are equal.  The
+masks are chosen so that every stretch of 13 words of which 10 agree gets a hit, wherever the other three are.
 
-All of it is built-in functions.  Benchmark hashes are broadcast when their number is below a stated bound; beyond it
+All of it is built-in functions.  Positions travel as hashes only, without the words around them.  Benchmark hashes are broadcast when their number is below a stated bound; beyond it
 they are joined by a shuffle.
 """
 
@@ -15,10 +15,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchmood.llm.components import saved
+
 #: Word positions that each mask hashes.
 MASKS = ((0, 1, 2, 4, 5), (0, 1, 6, 8, 9), (0, 1, 4, 6, 12))
-#: Benchmark hashes that may be broadcast: about 250 bytes each, with the words around them.
-BROADCAST_HASHES = 200_000
+#: Benchmark hashes that may be broadcast: about 60 bytes each.
+BROADCAST_HASHES = 1_000_000
+#: Items are compared in parts of so many words, and as many around them as a passage can reach.
+PART_WORDS = 64
 
 
 def word_hashes(text: Column) -> Column:
@@ -27,16 +31,19 @@ def word_hashes(text: Column) -> Column:
     return F.transform(F.filter(words, lambda w: w != ""), lambda w: F.xxhash64(w))
 
 
-def seeds(texts: DataFrame, position: str, near: str, before: int, after: int) -> DataFrame:
-    """One row per text, position and mask: the hash of the words under the mask, and the words from ``before`` words
-    ahead of the position to ``after`` words behind it, null beyond the text; ``texts`` has an id and words."""
-    key, missing = texts.columns[0], F.lit(None).cast("long")
-    padded = texts.select(key, F.size("words").alias("n"), F.concat(F.array_repeat(missing, before), "words", F.array_repeat(missing, after)).alias("words"))
-    shifted = F.arrays_zip(*[F.slice("words", k + 1, F.col("n")).alias(f"w{k}") for k in range(before + 1 + after)])
-    rows = padded.where("n > 0").select(key, F.posexplode(shifted).alias(position, near))
-    word = lambda k: F.col(f"{near}.w{before + k}")
-    hashes = [F.when(word(max(mask)).isNotNull(), F.xxhash64(F.lit(m), *map(word, mask))) for m, mask in enumerate(MASKS)]
-    return rows.select(key, position, near, F.explode(F.array(*hashes)).alias("seed")).where("seed IS NOT NULL")
+def word_at(words: str, at: Column) -> Column:
+    """The word at a position, null before and after the text."""
+    return F.when(at >= 0, F.get(words, at))
+
+
+def seeds(texts: DataFrame, key: str, position: str) -> DataFrame:
+    """One row per text, position and mask that fits there: the hash of the words under the mask."""
+    def under(m: int, mask: tuple[int, ...]) -> Column:
+        words = lambda at: F.xxhash64(F.lit(m), *[F.get("words", at + k) for k in mask])
+        return F.transform("words", lambda _, at: F.when(at + max(mask) < F.size("words"), words(at)))
+
+    rows = texts.select(key, F.size("words").alias("n"), F.posexplode(F.concat(*[under(m, mask) for m, mask in enumerate(MASKS)])).alias("at", "seed"))
+    return rows.where("seed IS NOT NULL").select(key, (F.col("at") % F.col("n")).alias(position), "seed")
 
 
 def agreeing_stretches(places: Column, window: int, matches: int) -> Column:
@@ -55,16 +62,22 @@ def leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: s
     A passage counts if ``similarity`` of ``window`` consecutive words agree in place.  Null, empty and very short texts
     hold nothing.  Rows that repeat an id are reported together; an id that is missing is reported as null.
     """
-    matches = round(window * similarity)
-    before, after = max(0, window - 1 - min(map(max, MASKS))), max(window - 1, *map(max, MASKS))
-    items = benchmark.select(F.col(item_id).alias("item_id"), word_hashes(F.col(item_text)).alias("words"))
-    known = seeds(items, "item_at", "item_near", before, after)
+    matches, reach = round(window * similarity), max(window - 1, *map(max, MASKS))
+    keyed = lambda table, key, name, content: table.select(F.col(key).alias(name), F.xxhash64(key, content).alias(f"{name}_row"), F.col(content).alias("text"))
+    hashed = lambda table: table.withColumn("words", word_hashes(F.col("text"))).drop("text")
+    items, given = hashed(keyed(benchmark, item_id, "item_id", item_text)).distinct(), keyed(docs, doc_id, "doc_id", text)
+    known = seeds(items, "item_id_row", "item_at")
     if known.count() <= BROADCAST_HASHES:
         known = F.broadcast(known)
-    given = docs.select(F.col(doc_id).alias("doc_id"), word_hashes(F.col(text)).alias("words"))
-    hits = seeds(given, "doc_at", "doc_near", before, after).join(known, "seed")
-    equal = F.array_compact(F.array(*[F.when(F.col(f"doc_near.w{k}") == F.col(f"item_near.w{k}"), F.col("item_at") + (k - before)) for k in range(before + 1 + after)]))
-    compared = hits.select("doc_id", "item_id", (F.col("doc_at") - F.col("item_at")).alias("shift"), equal.alias("equal")).where(F.size("equal") >= matches)
+    shift, part = F.col("doc_at") - F.col("item_at"), F.floor(F.col("item_at") / PART_WORDS).cast("int")
+    hits = seeds(hashed(given), "doc_id_row", "doc_at").join(known, "seed")
+    hits = saved(hits.select("doc_id_row", "item_id_row", shift.alias("shift"), part.alias("part")).distinct(), "seed-hits")
+
+    places = F.sequence(F.col("part") * PART_WORDS - reach, (F.col("part") + 1) * PART_WORDS - 1 + reach)
+    found_in = hashed(given.join(hits.select("doc_id_row").distinct(), "doc_id_row", "left_semi"))
+    near = found_in.join(hits, "doc_id_row").select("doc_id", "item_id_row", "shift", places.alias("places"), F.transform(places, lambda at: word_at("words", at + F.col("shift"))).alias("near"))
+    equal = F.filter("places", lambda at: word_at("words", at) == F.get("near", at - F.get("places", F.lit(0))))
+    compared = near.join(items, "item_id_row").select("doc_id", "item_id", "shift", equal.alias("equal")).where(F.size("equal") >= matches)
     passages = compared.withColumn("equal", agreeing_stretches(F.col("equal"), window, matches)).where(F.size("equal") > 0)
     aligned = passages.groupBy("doc_id", "item_id", "shift").agg(F.array_distinct(F.flatten(F.collect_set("equal"))).alias("equal"))
     return aligned.groupBy("doc_id", "item_id").agg(F.min(F.col("shift") + F.array_min("equal")).alias("first_word"),
