@@ -6,8 +6,8 @@ with the hashes of the benchmark.  A hit only says where to look: documents with
 around are compared one by one, and the document holds the item's passage if enough words of a stretch are equal.  The
 masks are chosen so that every stretch of 13 words of which 10 agree gets a hit, wherever the other three are.
 
-All of it is built-in functions.  Positions travel as hashes only, without the words around them.  Benchmark hashes are broadcast when their number is below a stated bound; beyond it
-they are joined by a shuffle.
+All of it is built-in functions.  Positions take only the words under the masks along.  Benchmark hashes are broadcast
+when their number is below a stated bound; beyond it they are joined by a shuffle.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from matchmood.llm.components import saved
 
 #: Word positions that each mask hashes.
-MASKS = ((0, 1, 2, 4, 5), (0, 1, 6, 8, 9), (0, 1, 4, 6, 12))
+MASKS = ((0, 1, 2, 4), (0, 1, 4, 6))
 #: Benchmark hashes that may be broadcast: about 60 bytes each.
 BROADCAST_HASHES = 1_000_000
 #: Items are compared in parts of so many words, and as many around them as a passage can reach.
@@ -27,7 +27,7 @@ PART_WORDS = 64
 
 def word_hashes(text: Column) -> Column:
     """Hashes of a text's lower-case words; white space separates words."""
-    words = F.split(F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[\x20\x09-\x0D]+", " ")), " ")
+    words = F.split(F.lower(F.coalesce(text, F.lit(""))), r"[\x20\x09-\x0D]+")
     return F.transform(F.filter(words, lambda w: w != ""), lambda w: F.xxhash64(w))
 
 
@@ -38,12 +38,11 @@ def word_at(words: str, at: Column) -> Column:
 
 def seeds(texts: DataFrame, key: str, position: str) -> DataFrame:
     """One row per text, position and mask that fits there: the hash of the words under the mask."""
-    def under(m: int, mask: tuple[int, ...]) -> Column:
-        words = lambda at: F.xxhash64(F.lit(m), *[F.get("words", at + k) for k in mask])
-        return F.transform("words", lambda _, at: F.when(at + max(mask) < F.size("words"), words(at)))
-
-    rows = texts.select(key, F.size("words").alias("n"), F.posexplode(F.concat(*[under(m, mask) for m, mask in enumerate(MASKS)])).alias("at", "seed"))
-    return rows.where("seed IS NOT NULL").select(key, (F.col("at") % F.col("n")).alias(position), "seed")
+    used = sorted(set().union(*MASKS))  # each position takes only these words along
+    shifted = F.arrays_zip(*[F.slice("words", k + 1, F.size("words")).alias(f"w{k}") for k in used])
+    hashes = [F.when(F.col(f"near.w{max(mask)}").isNotNull(), F.xxhash64(F.lit(m), *[f"near.w{k}" for k in mask])) for m, mask in enumerate(MASKS)]
+    rows = texts.select(key, F.posexplode(shifted).alias(position, "near"))
+    return rows.select(key, position, F.explode(F.array(*hashes)).alias("seed")).where("seed IS NOT NULL")
 
 
 def agreeing_stretches(places: Column, window: int, matches: int) -> Column:
