@@ -46,12 +46,12 @@ def _first_of_each(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 13,
-                   *more: Column) -> DataFrame:
+                   *more: Column, keep_spacing: bool = False) -> DataFrame:
     """Per row of ``docs``: doc_id, n_words, repeats (spans of removed words, end exclusive), n_removed and kept_text.
 
     A word goes if a window of ``length`` words over it also occurs in a document with a smaller id; all windows
-    are judged on the texts as given.  kept_text joins the remaining words by one space.  Null and empty texts
-    have no words.  Rows with the same id don't count as earlier than each other; rows without an id come last.
+    are judged on the texts as given.  kept_text joins the remaining words by one space; with ``keep_spacing``, texts
+    that lose nothing stay as they are, white space included.  Null and empty texts have no words.  Rows with the same id don't count as earlier than each other; rows without an id come last.
     ``more`` columns are passed through; they must not be named like the columns above, or block or text.
     """
     blocks = in_blocks(docs, doc_id, text, *more)
@@ -93,34 +93,41 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     kept = {f.name: f.dataType for f in blocks.schema if f.name not in ("block", "doc_id", "text")}
 
     def cut(table: pa.Table, elsewhere: pa.Table) -> pa.Table:
-        words = [text.split() for text in table["text"].to_pylist()]
-        of, window = _each(words, lambda hashes: hash_runs(hashes, length, seed=1))
+        given, counts = table["text"].to_pylist(), []
+
+        def counted(text: bytes) -> list[bytes]:
+            words = text.split()
+            counts.append(len(words))
+            return words
+
+        # One text's words at a time; those that lose some are split again.
+        of, window = _each(map(counted, given), lambda hashes: hash_runs(hashes, length, seed=1))
         ids = table["doc_id"].to_numpy()
         covered = np.zeros(len(of), bool)
         if len(of):
             keys, first = _first_of_each(np.concatenate([window, elsewhere["window"].to_numpy().view(np.uint64)]),
                                          np.concatenate([ids[of], elsewhere["earliest"].to_numpy()]))
             covered = first[np.searchsorted(keys, window)] < ids[of]
-        ends = np.searchsorted(of, np.arange(len(words)), "right")
-        starts = np.searchsorted(of, np.arange(len(words)))
+        ends = np.searchsorted(of, np.arange(len(given)), "right")
+        starts = np.searchsorted(of, np.arange(len(given)))
         texts, spans, removed = [], [], []
-        for own, start, end in zip(words, starts, ends):
+        for text, start, end in zip(given, starts, ends):
             hit = np.flatnonzero(covered[start:end])
             if not len(hit):
-                texts.append(b" ".join(own).decode())
+                texts.append((text if keep_spacing else b" ".join(text.split())).decode())
                 spans.append([])
                 removed.append(0)
                 continue
             breaks = np.flatnonzero(np.diff(hit) > length)
             begin, stop = hit[np.r_[0, breaks + 1]], hit[np.r_[breaks, len(hit) - 1]] + length
-            rest, at = [], 0
+            own, rest, at = text.split(), [], 0
             for a, b in zip(begin.tolist(), stop.tolist()):
                 rest += own[at:a]
                 at = b
             texts.append(b" ".join(rest + own[at:]).decode())
             spans.append([{"start": a, "end": b} for a, b in zip(begin.tolist(), stop.tolist())])
             removed.append(int((stop - begin).sum()))
-        return pa.table({"doc_id": table["doc_id"], "n_words": pa.array([len(w) for w in words], pa.int64()),
+        return pa.table({"doc_id": table["doc_id"], "n_words": pa.array(counts, pa.int64()),
                          "n_removed": pa.array(removed, pa.int64()),
                          "repeats": pa.array(spans, pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))),
                          "kept_text": pa.array(texts, pa.string())} | {name: table[name] for name in kept})
