@@ -35,9 +35,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of at least 50 words that an earlier document holds; other texts stay as they are."""
-    done = substring_dedup.remove_repeats(docs, "doc_id", "text", PASSAGE_WORDS, F.struct("*").alias("row"))
-    text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("row.text"))
-    changed = {"text": text, "n_chars": F.when(F.col("n_removed") > 0, F.char_length("kept_text")).otherwise(F.col("row.n_chars"))}
+    rest = F.struct(*[F.col(f"`{name}`") for name in docs.columns if name != "text"]).alias("row")
+    done = substring_dedup.remove_repeats(docs, "doc_id", "text", PASSAGE_WORDS, rest, F.col("text").isNull().alias("no_text"), keep_spacing=True)
+    changed = {"text": F.when(~F.col("no_text"), F.col("kept_text")),
+               "n_chars": F.when(F.col("n_removed") > 0, F.char_length("kept_text")).otherwise(F.col("row.n_chars"))}
     return done.select(*[changed.get(name, F.col(f"row.`{name}`")).cast(kind).alias(name) for name, kind in docs.dtypes])
 
 
