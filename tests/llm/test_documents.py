@@ -72,6 +72,12 @@ def test_repeats_are_removed_as_by_brute_force(docs, texts, block_bytes, monkeyp
         assert (row.n_words, row.n_removed, sum(s.end - s.start for s in row.repeats)) == (len(words), len(gone), len(gone))
 
 
+def test_texts_without_repeats_can_keep_their_spacing(spark):
+    docs = spark.createDataFrame([(1, " a  b\tc d "), (2, "x  a b c d"), (3, " \n"), (4, None)], "doc_id long, text string")
+    kept = {r.doc_id: r.kept_text for r in substring_dedup.remove_repeats(docs, length=3, keep_spacing=True).collect()}
+    assert kept == {1: " a  b\tc d ", 2: "x", 3: " \n", 4: ""}
+
+
 @pytest.mark.parametrize("slice_shingles", [4_000_000, 100])
 def test_near_duplicates_are_grouped_as_by_brute_force(docs, texts, slice_shingles, monkeypatch):
     monkeypatch.setattr(minhash_dedup, "SLICE_SHINGLES", slice_shingles)
