@@ -9,6 +9,10 @@ most), so the shuffle is even; the hot authors only matter for author keys.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -80,3 +84,20 @@ def quarantine_rows(posts: DataFrame) -> DataFrame:
 def valid_rows(posts: DataFrame) -> DataFrame:
     """Delivered rows with no reason, unchanged."""
     return validation_reasons(posts).where(F.size("reasons") == 0).drop("reasons")
+
+
+def unit_counts(posts: DataFrame, num_buckets: int) -> DataFrame:
+    """(id, bucket, tf): the UTF-16 code units of each text, counted by unit value mod ``num_buckets``.
+
+    ``posts`` has one row per id.  A batch of texts is counted at a time.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [(text or "").encode("utf-16-le") for text in batch["text"].to_pylist()]
+            units = np.frombuffer(b"".join(texts), "<u2") % num_buckets
+            rows = np.repeat(np.arange(len(texts)), [len(text) // 2 for text in texts])
+            keys, tf = np.unique(rows * num_buckets + units, return_counts=True)
+            row, bucket = np.divmod(keys, num_buckets)
+            yield pa.RecordBatch.from_arrays([batch["id"].take(pa.array(row)), pa.array(bucket, pa.int32()), pa.array(tf, pa.int32())], ["id", "bucket", "tf"])
+
+    return posts.select("id", "text").mapInArrow(count, "id long, bucket int, tf int")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchmood.functions import profile as P
-from matchmood.functions.text import clean_letters, sentence_tokens, utf16_buckets
+from matchmood.functions.text import clean_letters, sentence_tokens
 from matchmood.operators import posts as posts_ops
 from matchmood.operators.bayes import NUM_BUCKETS
 from matchmood.operators.scoring import stop_word_split, with_polarity
@@ -118,12 +118,9 @@ def clean_text_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
 def char_bucket_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(id, bucket, tf): UTF-16 code units of the raw text counted per bucket.
 
-    The aggregate is keyed by (id, bucket) and the input is already
-    partitioned by id, so no second shuffle is planned.
+    Each text is counted on its own, so nothing but the posts is shuffled or held.
     """
-    posts = JobContext(spark, tables_dir).distinct_posts(["text"])
-    return (posts.select("id", F.explode(utf16_buckets(F.col("text"), NUM_BUCKETS)).alias("bucket"))
-            .groupBy("id", "bucket").agg(F.count(F.lit(1)).cast("int").alias("tf")))
+    return posts_ops.unit_counts(JobContext(spark, tables_dir).distinct_posts(["text"]), NUM_BUCKETS)
 
 
 def _sentence_rows(spark, tables_dir, split_first: bool) -> DataFrame:

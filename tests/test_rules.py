@@ -11,8 +11,10 @@ from matchmood.functions.profile import (
 )
 from matchmood.functions.text import clean_letters, match_tokens, sentence_tokens, utf16_buckets
 from matchmood.operators.keywords import matched_match_ids
+from matchmood.operators.posts import unit_counts
 from matchmood.operators.support import alias_count, alias_count_corrected
 from matchmood.functions.text import space_tokens
+from matchmood.plans import post_jobs
 from matchmood.sources.reference import Match
 
 OMICRON_IOS = "iΟS"
@@ -164,3 +166,10 @@ def test_keyword_laws(spark):
     df = spark.createDataFrame(rows, "t string, ts timestamp")
     got = [sorted(r.m) for r in df.select(matched_match_ids(match_tokens(F.col("t")), F.col("ts"), matches).alias("m")).collect()]
     assert got == [[1], [], [], [1], [1], [], [1, 2], [], [1]]
+
+
+def test_units_are_counted_text_by_text(spark, data_root):
+    posts = spark.createDataFrame([(1, "a\u0939\U0001F60D"), (2, None), (3, ""), (4, "aba")], "id bigint, text string")
+    assert {tuple(r) for r in unit_counts(posts, 900).collect()} == {(1, 97, 1), (1, 561, 1), (1, 457, 1), (1, 145, 1), (4, 97, 2), (4, 98, 1)}
+    plan = post_jobs.char_bucket_counts(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate") == 1 and "explode" not in plan  # posts are collapsed, characters never become rows
