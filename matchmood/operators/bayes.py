@@ -53,19 +53,23 @@ def char_counts(examples: DataFrame, text_col: str = "text") -> DataFrame:
             .groupBy("label", "bucket").agg(F.count(F.lit(1)).cast("double").alias("tf")))
 
 
-def word_tf(df: DataFrame, text_col: str = "text", out_col: str = "word_tf") -> DataFrame:
-    """Add a dense hashed word-frequency array.
+def hashed_words(df: DataFrame, text_col: str = "text", out_col: str = "word_vec") -> DataFrame:
+    """Add a sparse vector of hashed word frequencies.
 
     Words are whitespace-separated pieces, case kept.  Hashing is MurmurHash3
     (x86, 32-bit, seed 42) of the UTF-8 bytes, non-negative mod 900, as in
     Spark ML's ``HashingTF``.
     """
     words_col = f"__{out_col}_words"
-    vec_col = f"__{out_col}_vec"
     with_words = df.withColumn(words_col, F.filter(
         F.split(F.coalesce(F.col(text_col), F.lit("")), WS_RUN), lambda t: t != F.lit("")))
-    hashed = HashingTF(inputCol=words_col, outputCol=vec_col, numFeatures=NUM_BUCKETS).transform(with_words)
-    return hashed.withColumn(out_col, vector_to_array(F.col(vec_col))).drop(words_col, vec_col)
+    return HashingTF(inputCol=words_col, outputCol=out_col, numFeatures=NUM_BUCKETS).transform(with_words).drop(words_col)
+
+
+def word_tf(df: DataFrame, text_col: str = "text", out_col: str = "word_tf") -> DataFrame:
+    """Add the frequencies of ``hashed_words`` as a dense array."""
+    vec_col = f"__{out_col}_vec"
+    return hashed_words(df, text_col, vec_col).withColumn(out_col, vector_to_array(F.col(vec_col))).drop(vec_col)
 
 
 def word_counts(examples: DataFrame, text_col: str = "text") -> DataFrame:
@@ -172,6 +176,16 @@ class NaiveBayesModel:
             out.append(F.lit(self.log_prior[i]) + dot)
         return out
 
+    def scores_from_sparse(self, tf: Column) -> list[Column]:
+        """One log score per class for a sparse vector of term frequencies; only the buckets it holds cost time."""
+        held = F.unwrap_udt(tf)
+        out = []
+        for i in range(len(self.labels)):
+            theta = self._theta(i)
+            terms = F.zip_with(held["indices"], held["values"], lambda bucket, n: n * F.element_at(theta, bucket + 1))
+            out.append(F.lit(self.log_prior[i]) + F.aggregate(terms, F.lit(0.0), lambda acc, v: acc + v))
+        return out
+
     def predict(self, scores: list[Column]) -> Column:
         """Label with the largest score; ties go to the lowest label."""
         best_label = F.lit(self.labels[0])

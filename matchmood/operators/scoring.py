@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from matchmood.functions.labels import ensemble_label, fold_five_to_three, integer_mean
 from matchmood.functions.text import clean_letters, sentence_tokens, utf16_buckets, whitespace_tokens
-from matchmood.operators.bayes import NUM_BUCKETS, NaiveBayesModel, word_tf
+from matchmood.operators.bayes import NUM_BUCKETS, NaiveBayesModel, hashed_words
 from matchmood.sources.reference import Lexicon
 
 
@@ -70,8 +70,8 @@ def with_labels(df: DataFrame, lexicon: Lexicon, model: NaiveBayesModel, correct
     sentences cut before cleaning.
     """
     if corrected:
-        out = word_tf(df, text_col, "__features")
-        scores = model.scores_from_dense(F.col("__features"))
+        out = hashed_words(df, text_col, "__features")
+        scores = model.scores_from_sparse(F.col("__features"))
     else:
         out = df.withColumn("__features", utf16_buckets(F.col(text_col), NUM_BUCKETS))
         scores = model.scores_from_buckets(F.col("__features"))

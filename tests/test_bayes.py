@@ -6,7 +6,7 @@ from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from matchmood.operators.bayes import fit, train_vector_model, word_counts
+from matchmood.operators.bayes import NaiveBayesModel, fit, hashed_words, train_vector_model, word_counts, word_tf
 from matchmood.plans import model_jobs
 
 
@@ -38,6 +38,14 @@ def test_predictions_agree_with_spark_ml(spark):
     assert ours == theirs
 
 
+def test_sparse_scores_equal_dense_scores(spark):
+    model = NaiveBayesModel((0, 2), (-0.5, -1.0), tuple(tuple(-1.0 - (i * k) % 7 / 3 for i in range(900)) for k in (3, 5)))
+    texts = spark.createDataFrame([("one two two three",), ("",), (None,), ("  x ",)], "text string")
+    both = word_tf(hashed_words(texts, out_col="vec"), out_col="dense")
+    scored = both.select(F.array(*model.scores_from_dense(F.col("dense"))).alias("dense"), F.array(*model.scores_from_sparse(F.col("vec"))).alias("sparse")).collect()
+    assert [r.sparse for r in scored] == [r.dense for r in scored]
+
+
 def murmur3_32(data: bytes, seed: int = 42) -> int:
     """Reference MurmurHash3 x86 32-bit, signed result."""
     c1, c2 = 0xCC9E2D51, 0x1B873593
