@@ -80,7 +80,10 @@ def update_index(spark: SparkSession, path: str, records: DataFrame, arrivals: D
     places = table.read(base).join(changed, "id", "left_semi").unionByName(newest)
     touched = {(r.match, r.slice) for r in places.select(F.explode("matches").alias("match"), "slice").distinct().collect()}
     kept = index.read(touched).withColumn("id", document_id(F.col("value"))).join(changed, "id", "left_anti")
-    fresh = records.join(newest.select(F.col("id").alias("TweetID")), "TweetID", "left_semi")
+    if base or deleted is not None:
+        fresh = records.join(newest.select(F.col("id").alias("TweetID")), "TweetID", "left_semi")
+    else:  # nothing came before that could be newer
+        fresh = records.where("TweetID IS NOT NULL")
     index.replace(kept.select("match", "hour", "value").unionByName(hourly_lines(fresh)), touched)
 
 
