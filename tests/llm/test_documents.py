@@ -133,6 +133,44 @@ def test_scores_follow_word_counts_and_are_probabilities(docs, texts):
         assert rows[i].base_score == pytest.approx(base) and rows[i].score < 0
 
 
+def test_probabilities_of_all_texts_sum_to_one(spark):
+    # From the scores of all texts of no, one and two words follow those of all longer ones; "new" stands for all unseen words.
+    rng = random.Random(4)
+    learned = [" ".join(rng.choices("abcd", [8, 4, 2, 1], k=rng.randint(0, 9))) for _ in range(60)]
+    words = [*"abcd", "new"]
+    asked = ["", *words, *(f"{a} {b}" for a in words for b in words)]
+    docs = spark.createDataFrame([*enumerate(learned, 1000), *enumerate(asked)], "doc_id long, text string")
+    scores = {r.doc_id: 10**r.score for r in language_model.score_texts(docs, lambda i: i >= 1000).collect()}
+    one = np.array([scores[k] for k in range(1, 6)])
+    step = np.array([scores[k] for k in range(6, 31)]).reshape(5, 5) / one[:, None]
+    assert scores[0] + one @ np.linalg.solve(np.eye(5) - step, np.ones(5)) == pytest.approx(1)
+
+
+def test_scores_depend_on_the_order_of_words(spark):
+    rng = random.Random(6)
+    follows = {word: rng.sample(WORDS, 3) for word in WORDS}
+
+    def text():
+        words = [rng.choice(WORDS)]
+        while len(words) < 40:
+            words.append(rng.choice(follows[words[-1]]))
+        return words
+
+    rows = [(k, " ".join(text())) for k in range(200)]
+    rows += [(1000 + k, " ".join(words)) for k in range(20) for words in [text()]]
+    rows += [(k + 1000, " ".join(rng.sample(words, len(words)))) for k, value in rows[200:] for words in [value.split()]]
+    scores = {r.doc_id: r.score for r in language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), lambda i: i < 1000).collect()}
+    assert all(scores[k] > scores[k + 1000] + 10 for k in range(1000, 1020))
+
+
+def test_scores_do_not_depend_on_blocks(docs, monkeypatch):
+    found = []
+    for size in (10**9, 1500):
+        monkeypatch.setattr(language_model, "BLOCK_BYTES", size)
+        found.append({r.doc_id: r.score for r in language_model.score_texts(docs, lambda i: i % 2 == 0).collect()})
+    assert found[0] == pytest.approx(found[1])
+
+
 def test_toxic_words_are_learned_and_located(spark):
     # "skraz" stands for an insult; it is invented for the test.
     rng = random.Random(1)
