@@ -37,7 +37,7 @@ def find_themes(spark: SparkSession, posts: DataFrame, typical: int = 10) -> tup
 
     words = written(posts.select("id", F.filter(match_tokens(F.col("text")), lambda t: ~t.contains("://")).alias("words")).where(F.size("words") > 0), "words")
     total = words.count()
-    uses = written(words.select("id", F.explode("words").alias("word")).groupBy("id", "word").agg(F.count("*").alias("uses")), "uses")
+    uses = word_uses(words).persist()
     themes = written(first_groups(words) if total else words.select("id", F.lit(0).alias("theme")), "themes-0")
     active = sorted(r[0] for r in themes.select("theme").distinct().collect())
     for step in range(1, MOST_STEPS + 1):
@@ -47,7 +47,7 @@ def find_themes(spark: SparkSession, posts: DataFrame, typical: int = 10) -> tup
         likely = [F.sum(F.col("uses") * F.log((F.col(f"in_{t}") + 1) / (sums[f"in_{t}"] + sums["distinct"]))).alias(f"score_{t}") for t in active if sizes.get(t)]
         if len(likely) < 2:
             break
-        scored = written(uses.join(counts, "word").groupBy("id").agg(*likely), f"scores-{step}")
+        scored = uses.join(counts, "word").groupBy("id").agg(*likely).persist()
         active = [t for t in active if sizes.get(t)]
         while True:
             best = F.array_max(F.array(*[F.struct((F.col(f"score_{t}") + F.log(F.lit(sizes[t] / total))).alias("score"), F.lit(t).alias("theme")) for t in active]))
@@ -58,11 +58,24 @@ def find_themes(spark: SparkSession, posts: DataFrame, typical: int = 10) -> tup
                 break
             active.remove(smallest)
         moved = written(moved, f"themes-{step}")
+        scored.unpersist()
         changed = moved.withColumnRenamed("theme", "new").join(themes, "id").where("new != theme").count()
         if changed <= MOVING * total:
             break  # the themes before this step are those that the counts were made from
         themes = moved
-    return themes, describe(themes, uses, typical)
+    described = written(describe(themes, uses, typical), "described")
+    uses.unpersist()
+    return themes, described
+
+
+def word_uses(words: DataFrame) -> DataFrame:
+    """How often each post uses each of its words.
+
+    A post's words stay in one partition.  So if this is kept, a step moves the posts' themes and the words' counts, not the
+    words of all posts.
+    """
+    by_post = words.repartition(int(words.sparkSession.conf.get("spark.sql.shuffle.partitions")), "id")
+    return by_post.select("id", F.explode("words").alias("word")).groupBy("id", "word").agg(F.count("*").alias("uses"))
 
 
 def first_groups(words: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from matchmood.operators.audience import influence
 from matchmood.operators.posts import distinct_posts
-from matchmood.operators.themes import find_themes
+from matchmood.operators.themes import find_themes, word_uses
 from matchmood.plans import insight_jobs, stream_jobs
 from matchmood.plans.context import JobContext
 from matchmood.sources.tables import read_table
@@ -68,6 +68,16 @@ def test_themes_hold_the_posts_whose_words_fit_them(spark, data_root):
     assert {r.theme: r.posts for r in described.collect()} == sizes
 
 
+def test_scoring_posts_leaves_their_words_in_place(spark):
+    words = spark.createDataFrame([(1, ["a", "b", "a"]), (2, ["b"])], "id long, words array<string>")
+    uses = word_uses(words).persist()
+    assert sorted(map(tuple, uses.collect())) == [(1, "a", 2), (1, "b", 1), (2, "b", 1)]
+    scored = uses.join(F.broadcast(uses.groupBy("word").count()), "word").groupBy("id").agg(F.sum("count"))
+    plan = scored._jdf.queryExecution().executedPlan().toString()
+    uses.unpersist()
+    assert "hashpartitioning(id" not in plan.split("InMemoryRelation")[0]
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_training_files_hold_the_labelled_texts(spark, data_root, scratch, folder):
     rows = insight_jobs.write_emoji_corpus(spark, f"{data_root}/{folder}", scratch).collect()
