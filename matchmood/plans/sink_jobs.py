@@ -23,6 +23,9 @@ from matchmood.sources import feed as feed_source
 from matchmood.sources.reference import Match
 from matchmood.sources.tables import table_path
 
+#: Of text stores that are written again as a whole.
+TEXT_COMPRESSION = "gzip"
+
 
 def match_day(matches: tuple[Match, ...]) -> tuple[datetime, datetime]:
     """Whole UTC days covering every match, as a [start, end) range."""
@@ -132,20 +135,21 @@ def deleted_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def erase_deleted_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write index documents, analysts' table and text archive, then erase deleted posts from all three; records kept and erased."""
+    """Write index documents, analysts' table and text archive, then erase deleted posts from all three; records kept and erased.
+
+    The table is written first, and the two text stores from it.  Their files are compressed: an erasure writes most of them again.
+    """
     ctx = JobContext(spark, tables_dir)
-    records_at = scratch_path(spark, "records")
-    ctx.records().write.parquet(records_at)
-    records = spark.read.parquet(records_at)
     paths = {kind: scratch_path(spark, f"erasure-{kind}") for kind in ("index", "table", "archive")}
-    docs.backfill_documents(spark, records, paths["index"], *match_day(ctx.refs.matches))
-    docs.write_partitioned_table(records.select(*RECORD_COLUMNS, "match", F.date_trunc("hour", "created_at").alias("hour")), paths["table"])
-    archive_sink.write_archive(archive_sink.archive_records(records), paths["archive"])
+    write_posts_by_match(spark, tables_dir, paths["table"])
+    records = erasure.store(spark, "table", paths["table"])[0].read().withColumn("created_at", docs.record_created_at(F.col("StatusCreatedAt")))
+    docs.backfill_documents(spark, records, paths["index"], *match_day(ctx.refs.matches), gathered=True, compression=TEXT_COMPRESSION)
+    archive_sink.write_archive(archive_sink.archive_records(records), paths["archive"], TEXT_COMPRESSION)
     ids_at, found = scratch_path(spark, "deleted-ids"), []
     deleted_posts(spark, tables_dir).write.parquet(ids_at)
     for kind, path in paths.items():
         before = erasure.records_per_match(spark, kind, path).collect()  # one small row per match
-        erasure.erase(spark, kind, path, spark.read.parquet(ids_at))
+        erasure.erase(spark, kind, path, spark.read.parquet(ids_at), TEXT_COMPRESSION)
         after = {r.match: r.records for r in erasure.records_per_match(spark, kind, path).collect()}
         found += [(kind, r.match, after.get(r.match, 0), r.records - after.get(r.match, 0)) for r in before]
     return spark.createDataFrame(found, "store string, match string, kept bigint, erased bigint")

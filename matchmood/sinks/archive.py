@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from matchmood.functions.profile import NOT_AVAILABLE
 from matchmood.schemas import ARCHIVE_KEYS
+from matchmood.sinks.folders import compressed
 
 RECORD_PREFIX = "Map("
 
@@ -36,7 +37,7 @@ def archive_records(records: DataFrame) -> DataFrame:
     return records.select("match", "TweetID", archive_record().alias("record"))
 
 
-def write_archive(archived: DataFrame, path: str) -> None:
+def write_archive(archived: DataFrame, path: str, compression: str | None = None) -> None:
     """Write records as text part files, one folder per match, replacing those folders."""
-    (archived.select(F.col("record").alias("value"), "match").write.mode("overwrite")
+    (compressed(archived.select(F.col("record").alias("value"), "match").write, compression).mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("match").text(path))

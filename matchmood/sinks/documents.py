@@ -106,8 +106,13 @@ def _in_range(created: Column, start: datetime, end: datetime) -> Column:
     return (created >= F.lit(start)) & (created < F.lit(end))
 
 
+def record_created_at(text: Column) -> Column:
+    """Time of creation, to the millisecond, from a record's StatusCreatedAt."""
+    return F.to_timestamp(text, ISO_MILLIS_OFFSET)
+
+
 def _stored_created_at() -> Column:
-    return F.to_timestamp(F.get_json_object("value", "$.StatusCreatedAt"), ISO_MILLIS_OFFSET)
+    return record_created_at(F.get_json_object("value", "$.StatusCreatedAt"))
 
 
 def _folders_in_range(spark: SparkSession, index: MatchFolders, start: datetime, end: datetime) -> set[tuple[str, str]]:
@@ -117,18 +122,19 @@ def _folders_in_range(spark: SparkSession, index: MatchFolders, start: datetime,
     return {(match, hour) for match, hour in there if first <= hour <= last}
 
 
-def backfill_documents(spark: SparkSession, records: DataFrame, path: str, start: datetime, end: datetime) -> None:
+def backfill_documents(spark: SparkSession, records: DataFrame, path: str, start: datetime, end: datetime, gathered: bool = False,
+                       compression: str | None = None) -> None:
     """Replace the documents of ``[start, end)`` under ``path``.
 
     ``records`` carry the enriched fields, ``match`` and ``created_at``.  Documents of that range that aren't among them go,
-    documents outside the range stay.
+    documents outside the range stay.  Records read from a table by match and hour are ``gathered``: they need no shuffle.
     """
     start, end = _bounds(start, end)
-    index = MatchFolders(spark, path)
+    index = MatchFolders(spark, path, compression=compression)
     fresh = hourly_lines(records.where(_in_range(F.col("created_at"), start, end)))
     touched = _folders_in_range(spark, index, start, end) | {tuple(r) for r in fresh.select("match", "hour").distinct().collect()}
     kept = index.read(touched).where(~_in_range(_stored_created_at(), start, end))
-    index.replace(kept.unionByName(fresh), touched)
+    index.replace(kept.unionByName(fresh), touched, gathered)
 
 
 def read_documents_in_range(spark: SparkSession, path: str, start: datetime, end: datetime) -> DataFrame:

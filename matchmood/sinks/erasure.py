@@ -24,31 +24,31 @@ def archived_id(record: Column) -> Column:
 class ArchiveFolders(MatchFolders):
     """The text archive: records of several lines, one folder per match."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root, hourly=False, named="match={}")
+    def __init__(self, spark: SparkSession, root: str, compression: str | None = None):
+        super().__init__(spark, root, hourly=False, named="match={}", compression=compression)
 
     def read_folder(self, match: str, hours: list[str]) -> DataFrame:
         return read_archive_files(self.spark, self.folder(match)).select(F.lit(NO_HOUR).alias("hour"), F.col("record").alias("value"))
 
 
-def store(spark: SparkSession, kind: str, root: str) -> tuple[MatchFolders, Column]:
-    """The folders of a store and its records' post id; ``kind`` is index, table or archive."""
+def store(spark: SparkSession, kind: str, root: str, compression: str | None = None) -> tuple[MatchFolders, Column]:
+    """The folders of a store and its records' post id; ``kind`` is index, table or archive, ``compression`` that of new text files."""
     if kind == "index":
-        return MatchFolders(spark, root), document_id(F.col("value"))
+        return MatchFolders(spark, root, compression=compression), document_id(F.col("value"))
     if kind == "archive":
-        return ArchiveFolders(spark, root), archived_id(F.col("value"))
+        return ArchiveFolders(spark, root, compression), archived_id(F.col("value"))
     fields = StructType([StructField(name, dtype) for name, dtype in RECORD_FIELDS])
     return MatchFolders(spark, root, fields, "parquet", named="match={}"), F.col("TweetID")
 
 
-def erase(spark: SparkSession, kind: str, root: str, ids: DataFrame) -> None:
-    """Remove the records of all posts in ``ids`` (column id) from a store."""
-    folders, post_id = store(spark, kind, root)
+def erase(spark: SparkSession, kind: str, root: str, ids: DataFrame, compression: str | None = None) -> None:
+    """Remove the records of all posts in ``ids`` (column id) from a store; name the compression of its text files, if any."""
+    folders, post_id = store(spark, kind, root, compression)
     gone = ids.select(F.col("id").alias("erased_id")).distinct()
     held = folders.read().select("match", "hour", post_id.alias("erased_id")).join(gone, "erased_id", "left_semi")
     touched = {tuple(r) for r in held.select("match", "hour").distinct().collect()}
     kept = folders.read(touched).withColumn("erased_id", post_id).join(gone, "erased_id", "left_anti")
-    folders.replace(kept, touched)
+    folders.replace(kept, touched, gathered=True)
 
 
 def records_per_match(spark: SparkSession, kind: str, root: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Cross-validation, drift, learned word lists and erasure against plain Python, on small made-up rows and on the given tables."""
 
+import datetime as dt
+import gzip
 import math
 import os
 import zlib
@@ -11,6 +13,9 @@ from pyspark.sql import functions as F
 from matchmood.operators import model_checks
 from matchmood.operators.bayes import CORPUS_LABELS, word_tf
 from matchmood.plans import match_jobs, model_jobs, sink_jobs
+from matchmood.schemas import RECORD_COLUMNS
+from matchmood.sinks import archive as archive_sink
+from matchmood.sinks import documents as docs
 from matchmood.sinks import erasure
 from matchmood.sources.reference import load_lexicon
 from matchmood.sources.tables import read_table
@@ -100,3 +105,19 @@ def test_erasure_rewrites_only_folders_that_hold_the_post(spark, data_root, scra
     assert {f for f in before if not any(t in f for t in touched)} <= stamps()
     text = "".join(open(f, encoding="utf-8").read() for f in stamps() if "_staged" not in f)
     assert f"TweetID -> {victim.TweetID}," not in text
+
+
+@pytest.mark.parametrize("kind", ["index", "archive"])
+def test_erasure_keeps_text_stores_compressed(spark, scratch, kind):
+    made_up = {name: "1" for name in RECORD_COLUMNS} | {"match": "a", "StatusCreatedAt": "2026-03-14T06:17:26.000+0000", "Tweet": "two\nlines"}
+    records = spark.createDataFrame([made_up | {"TweetID": str(k)} for k in range(101, 105)]).withColumns(
+        {"TweetID": F.col("TweetID").cast("bigint"), "UserFollowersRatio": F.lit(0.5), "created_at": docs.record_created_at(F.col("StatusCreatedAt"))})
+    if kind == "index":
+        docs.backfill_documents(spark, records, scratch, dt.datetime(2026, 3, 14), dt.datetime(2026, 3, 15), compression="gzip")
+    else:
+        archive_sink.write_archive(archive_sink.archive_records(records), scratch, "gzip")
+    erasure.erase(spark, kind, scratch, spark.createDataFrame([(102,)], "id long"), "gzip")
+    names = [f"{folder}/{name}" for folder, _, found in os.walk(scratch) for name in found if name.startswith("part-")]
+    text = "".join(gzip.open(name, "rt", encoding="utf-8").read() for name in names)
+    assert [k for k in range(101, 105) if str(k) in text] == [101, 103, 104]
+    assert erasure.records_per_match(spark, kind, scratch).collect() == [("a", 3)]

@@ -1,6 +1,7 @@
 """Streams over landed files agree with the batch jobs, across stops and restarts."""
 
 import datetime as dt
+import itertools
 import json
 import os
 import re
@@ -14,6 +15,7 @@ from matchmood.operators import upsert
 from matchmood.plans import match_jobs, stream_jobs, window_jobs
 from matchmood.plans.context import JobContext
 from matchmood.sinks import documents as docs
+from matchmood.sinks import files
 from matchmood.sinks.folders import MatchFolders
 from matchmood.sources import feed as feed_source
 from matchmood.streaming import jobs as S
@@ -114,6 +116,35 @@ def test_folders_finish_what_a_stopped_run_had_staged(spark, scratch):
     assert [tuple(r) for r in MatchFolders(spark, f"{scratch}/f").read().collect()] == [("a/vs b+%", "h1", "3")]
 
 
+def test_folders_finish_a_run_that_stopped_between_two_moves(spark, scratch, monkeypatch):
+    folders = MatchFolders(spark, f"{scratch}/f")
+    rows = lambda values: spark.createDataFrame([("a", f"h{v % 2}", str(v)) for v in values], "match string, hour string, value string")
+    stored = lambda: sorted(int(r.value) for r in folders.read().collect())
+    places = {("a", "h0"), ("a", "h1")}
+    folders.replace(rows(range(40)), places)
+    move, turns = files.move, itertools.count()
+
+    def stops(*args):
+        if next(turns) == 1:  # one file of two is in place
+            raise InterruptedError
+        move(*args)
+
+    monkeypatch.setattr(files, "move", stops)
+    with pytest.raises(InterruptedError):
+        folders.replace(rows(range(10, 90)), places)
+    monkeypatch.setattr(files, "move", move)
+    assert stored() == list(range(10, 90))
+    assert stored() == list(range(10, 90))
+
+
+def test_replaced_folders_are_written_once(spark, scratch):
+    folders = MatchFolders(spark, f"{scratch}/f")
+    rows = spark.createDataFrame([("a", "h1", "x"), ("b", "h2", "y")], "match string, hour string, value string")
+    folders.replace(rows, {("a", "h1"), ("b", "h2")})
+    names = [f"{folder}/{name}" for folder, _, found in os.walk(f"{scratch}/f") for name in found if name.startswith("part-")]
+    assert sorted(open(name, encoding="utf-8").read() for name in names) == ["x\n", "y\n"]  # and no second copy beside them
+
+
 def test_feed_upsert_is_the_same_in_any_order(spark, data_root, scratch):
     for folder in ("sf0.001", "odd"):
         tables = f"{data_root}/{folder}"
